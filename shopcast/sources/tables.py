@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from shopcast.sources.schemas import SCHEMAS
 
 
+# Timestamps in CSV exports: ISO 8601 with microseconds and a zone offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
@@ -50,7 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("escape", '"').option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .option("dateFormat", "yyyy-MM-dd"))
+              .option("dateFormat", "yyyy-MM-dd")
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
     if schema is not None:
         return reader.schema(schema).csv(path)
     df = reader.option("inferSchema", True).csv(path)
@@ -88,7 +93,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header; NULL becomes an empty field."""
     (df.write.mode("overwrite").option("header", True)
      .option("dateFormat", "yyyy-MM-dd")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').csv(path))
