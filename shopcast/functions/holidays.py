@@ -73,20 +73,25 @@ def _flag(name: str) -> Column:
 
 
 def holiday_flags(spark: SparkSession, dates: DataFrame, date_col: str = "sale_date",
-                  tet_days: Sequence[dt.date] = TET_FIRST_DAYS) -> DataFrame:
+                  tet_days: Sequence[dt.date] = TET_FIRST_DAYS, causal: bool = False) -> DataFrame:
     """Per distinct date of ``dates``: is_holiday, days_to_tet, is_pre_tet_rush,
     is_tet_holiday, is_pre_holiday, is_post_holiday, is_holiday_halo.
 
     Holidays exist only for years present among the dates, so the last days of
-    the final year see no next-year holiday.
+    the final year see no next-year holiday. With ``causal``, no date sees a
+    holiday of a later year, as when the dates arrive one day at a time.
     """
     days = dates.select(F.col(date_col)).where(F.col(date_col).isNotNull()).distinct()
     holidays = holiday_calendar(spark, days.select(F.year(date_col).alias("year")), tet_days)
     # Each holiday marks itself and the days up to HALO_DAYS before and after it;
     # the result has at most (2 * HALO_DAYS + 1) rows per holiday.
     offsets = F.explode(F.sequence(F.lit(-HALO_DAYS), F.lit(HALO_DAYS)))
-    marks = (holidays.select("holiday_date", offsets.alias("offset"))
-             .select(F.date_sub("holiday_date", F.col("offset")).alias(date_col),
+    shifted = holidays.select("holiday_date", offsets.alias("offset")).withColumn(
+        date_col, F.date_sub("holiday_date", F.col("offset")))
+    if causal:
+        shifted = shifted.where(F.year("holiday_date") <= F.year(date_col))
+    marks = (shifted
+             .select(F.col(date_col),
                      F.when(F.col("offset") == 0, 1).otherwise(0).alias("h"),
                      F.when(F.col("offset") > 0, 1).otherwise(0).alias("pre"),
                      F.when(F.col("offset") < 0, 1).otherwise(0).alias("post"))

@@ -522,6 +522,29 @@ SIDE_TABLES = ("site_traffic", "promos", "stock_snapshots", "product_reviews", "
                "return_lines", "shoppers", "zip_regions")
 
 
+def day_features(spark: SparkSession, dates: DataFrame, tables: dict[str, DataFrame],
+                 date: str = DATE, causal_holidays: bool = False) -> DataFrame:
+    """Features that depend on the date alone: calendar, holidays, traffic,
+    promotions, inventory, reviews, shipments, returns and reviewer
+    geography, one row per distinct date of ``dates``.
+
+    Side tables carry no series key, so each is reduced per day once and
+    joined on the date; the result has one row per day and is shared by every
+    series.
+    """
+    days = dates.select(date).where(F.col(date).isNotNull()).distinct()
+    out = days.join(F.broadcast(calendar_features(days, date)), date)
+    out = out.join(F.broadcast(holiday_flags(spark, days, date, causal=causal_holidays)), date)
+    out = traffic_features(out, tables["site_traffic"], date=date)
+    out = promotion_features(out, tables["promos"], date)
+    out = inventory_features(out, tables["stock_snapshots"], date)
+    out = review_features(out, tables["product_reviews"], date)
+    out = shipment_features(out, tables["shipments"], date)
+    out = return_features(out, tables["return_lines"], date)
+    return geography_features(out, tables["product_reviews"], tables["shoppers"],
+                              tables["zip_regions"], date)
+
+
 def build_features(spark: SparkSession, series: DataFrame, tables: dict[str, DataFrame],
                    targets: Sequence[str] = TARGETS, keys: Sequence[str] = (),
                    date: str = DATE) -> DataFrame:
@@ -529,26 +552,15 @@ def build_features(spark: SparkSession, series: DataFrame, tables: dict[str, Dat
     targets are present), traffic, promotions, inventory, reviews, shipments,
     returns and reviewer geography, one row per (keys, date) of ``series``.
 
-    Side tables carry no series key, so each is reduced per day once and
-    joined on the date alone; only the target history is per series.
+    Only the target history is per series; the per-day blocks are built once
+    over the distinct dates and joined on the date.
     """
     spine = daily_spine(series, keys, date)
-    dates = spine.select(date).distinct()
-    out = spine.join(F.broadcast(calendar_features(dates, date)), date)
-    out = out.join(F.broadcast(holiday_features(spark, dates, date)), date)
+    out = spine
     present = [t for t in targets if t in series.columns]
     if present:
         out = out.join(target_history(spine, present, keys, date), [*keys, date])
-    day_blocks = dates
-    day_blocks = traffic_features(day_blocks, tables["site_traffic"], date=date)
-    day_blocks = promotion_features(day_blocks, tables["promos"], date)
-    day_blocks = inventory_features(day_blocks, tables["stock_snapshots"], date)
-    day_blocks = review_features(day_blocks, tables["product_reviews"], date)
-    day_blocks = shipment_features(day_blocks, tables["shipments"], date)
-    day_blocks = return_features(day_blocks, tables["return_lines"], date)
-    day_blocks = geography_features(day_blocks, tables["product_reviews"], tables["shoppers"],
-                                    tables["zip_regions"], date)
-    return out.join(day_blocks, date)
+    return out.join(day_features(spark, spine.select(date), tables, date), date)
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
