@@ -49,6 +49,14 @@ def ewm_last(x: np.ndarray, span: int, lookback: int | None = None) -> float:
     alpha = 2.0 / (span + 1.0)
     lookback = lookback or EWM_LOOKBACK.get(span) or max(128, 20 * span)
     tail = x[-lookback:]
+    if len(tail) and not np.isnan(tail).any():
+        # Without gaps the recursion is a fixed weighting of the tail: the
+        # first value keeps (1 - a)^(k - 1), value j gets a (1 - a)^(k - 1 - j).
+        k = len(tail)
+        powers = (1.0 - alpha) ** np.arange(k - 1, -1, -1, dtype=float)
+        weights = alpha * powers
+        weights[0] = powers[0]
+        return float(np.dot(weights, tail))
     e = float("nan")
     last = None
     for i, v in enumerate(tail):

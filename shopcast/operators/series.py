@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows an exponential mean looks back. Older rows carry a weight of at most
 # (1 - alpha) ** lookback, below 1e-15 for these spans (alpha = 2 / (span + 1)).
@@ -97,3 +100,41 @@ def forward_fill(x: Column, w: WindowSpec) -> Column:
 def log1p_target(x: Column) -> Column:
     """ln(1 + x), NULL at or below -1."""
     return F.log1p(x.cast("double"))
+
+
+def exponential_means(df: DataFrame, specs: Sequence[tuple[str, str, int, bool]],
+                      keys: Sequence[str], date: str) -> DataFrame:
+    """Exact exponential means of earlier rows, one pass per series.
+
+    ``specs`` lists (output, input column, span, on_log1p). The recursion
+    e = (1 - a) * e + a * x is inherently sequential, so each series is one
+    pandas group (a series holds at most one row per day) and runs in O(rows)
+    with no look-back cap; series are spread over tasks by their keys. NULL
+    inputs follow the same gap rule as :func:`ewm_previous`.
+    """
+    fields = [df.schema[k] for k in keys] + [T.StructField(date, T.DateType())]
+    fields += [T.StructField(out, T.DoubleType()) for out, _, _, _ in specs]
+    schema = T.StructType(fields)
+    key_list = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(date, kind="mergesort").reset_index(drop=True)
+        result = pdf[[*key_list, date]].copy()
+        for out, col, span, on_log in specs:
+            x = pdf[col].astype(float).to_numpy()
+            if on_log:
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    x = np.where(x > -1.0, np.log1p(np.where(x > -1.0, x, 0.0)), np.nan)
+            means = pd.Series(x).ewm(span=span, adjust=False).mean().shift(1)
+            result[out] = means.to_numpy(dtype=float)
+        return result
+
+    cols = [*key_list, date, *sorted({c for _, c, _, _ in specs})]
+    if key_list:
+        return df.select(*cols).groupBy(*key_list).applyInPandas(run, schema)
+    single = df.select(*cols).withColumn("_series", F.lit(0))
+
+    def run_single(pdf: pd.DataFrame) -> pd.DataFrame:
+        return run(pdf.drop(columns=["_series"]))
+
+    return single.groupBy("_series").applyInPandas(run_single, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import calendar_columns
 from shopcast.functions.holidays import holiday_calendar, holiday_flags
-from shopcast.operators.series import (ewm_previous, forward_fill, lag, log1p_target,
+from shopcast.operators.series import (exponential_means, forward_fill, lag, log1p_target,
                                        rolling_mean, rolling_std, series_window,
                                        trailing_mean, trailing_sum)
 from shopcast.sources.tables import load_tables, read_table
@@ -111,9 +111,9 @@ def target_history(series: DataFrame, targets: Sequence[str] = TARGETS,
     share ``margin_ratio_lag1`` when both revenue and cogs are targets).
     """
     w = series_window(keys, date)
-    base = series.select(*keys, date, *targets).withColumn("_pos", F.row_number().over(w))
-    pos = F.col("_pos")
+    base = series.select(*keys, date, *targets)
     out: list[Column] = []
+    ewm_specs: list[tuple[str, str, int, bool]] = []
     for t in targets:
         x = _dbl(F.col(t))
         lx = log1p_target(F.col(t))
@@ -127,16 +127,17 @@ def target_history(series: DataFrame, targets: Sequence[str] = TARGETS,
             exprs[f"{t}_roll_mean_{n}"] = rolling_mean(x, n, w)
             exprs[f"{t}_roll_std_{n}"] = rolling_std(x, n, w)
             exprs[f"log_{t}_roll_mean_{n}"] = rolling_mean(lx, n, w)
-        exprs[f"{t}_ewm7"] = ewm_previous(x, 7, w, pos)
-        exprs[f"{t}_ewm30"] = ewm_previous(x, 30, w, pos)
-        exprs[f"log_{t}_ewm30"] = ewm_previous(lx, 30, w, pos)
         exprs[f"{t}_yoy_ratio"] = lag(x, 1, w) / (lag(x, YEAR_ROWS, w) + F.lit(RATIO_EPS))
-        out += [exprs[c].alias(c) for c in target_history_columns(t)]
+        out += [exprs[c].alias(c) if c in exprs else F.col(c)
+                for c in target_history_columns(t)]
+        ewm_specs += [(f"{t}_ewm7", t, 7, False), (f"{t}_ewm30", t, 30, False),
+                      (f"log_{t}_ewm30", t, 30, True)]
     if "revenue" in targets and "cogs" in targets:
         out.append((lag(_dbl(F.col("cogs")), 1, w)
                     / (lag(_dbl(F.col("revenue")), 1, w) + F.lit(RATIO_EPS)))
                    .alias("margin_ratio_lag1"))
-    return base.select(*keys, date, *out)
+    means = exponential_means(base, ewm_specs, keys, date)
+    return base.join(means, [*keys, date]).select(*keys, date, *out)
 
 
 # --------------------------------------------------------------------------

@@ -127,12 +127,16 @@ def label_col(target: str) -> str:
 
 
 def model_table(features: DataFrame, targets: Sequence[str], keys: Sequence[str] = (),
-                date: str = DATE, warmup_rows: int = WARMUP_ROWS
-                ) -> tuple[DataFrame, list[str]]:
+                date: str = DATE, warmup_rows: int = WARMUP_ROWS,
+                same_day: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """Warm-up rows dropped, numeric features with NULL as 0, log labels,
     and the assembled ``features`` vector. Returns the table and the feature
-    names (chosen before the labels exist, so labels never leak in)."""
-    cols = feature_columns(features, exclude=[*targets, *keys, date])
+    names (chosen before the labels exist, so labels never leak in).
+
+    ``same_day`` names raw columns of the series that are only known once the
+    day is over; like the targets they are never model inputs.
+    """
+    cols = feature_columns(features, exclude=[*targets, *keys, date, *same_day])
     w = Window.partitionBy(*keys).orderBy(date)
     positioned = features.withColumn("_row", F.row_number().over(w))
     kept = positioned.where(F.col("_row") > warmup_rows).drop("_row")
@@ -252,7 +256,8 @@ class ForecastRun:
     def _table(self) -> tuple[DataFrame, list[str]]:
         def build():
             table, cols = model_table(self.features(), self.config.targets, self.keys,
-                                      warmup_rows=self.config.warmup_rows)
+                                      warmup_rows=self.config.warmup_rows,
+                                      same_day=self.series.columns)
             return persist(table), cols
         return self._once("table", build)
 
@@ -535,7 +540,7 @@ def segment_run(spark: SparkSession, folder: str,
                 config: ForecastConfig | None = None) -> ForecastRun:
     """A pooled many-series run: one model over every segment's daily revenue,
     each segment forecast from its own history."""
-    config = config or ForecastConfig.compact(targets=("revenue",), trials=4)
+    config = config or ForecastConfig.compact(targets=("revenue",))
     key = (spark.sparkContext.applicationId, folder, config, "segment")
     with _RUNS_LOCK:
         if key not in _RUNS:
