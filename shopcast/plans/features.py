@@ -534,16 +534,24 @@ def day_features(spark: SparkSession, dates: DataFrame, tables: dict[str, DataFr
     series.
     """
     days = dates.select(date).where(F.col(date).isNotNull()).distinct()
-    out = days.join(F.broadcast(calendar_features(days, date)), date)
-    out = out.join(F.broadcast(holiday_flags(spark, days, date, causal=causal_holidays)), date)
-    out = traffic_features(out, tables["site_traffic"], date=date)
-    out = promotion_features(out, tables["promos"], date)
-    out = inventory_features(out, tables["stock_snapshots"], date)
-    out = review_features(out, tables["product_reviews"], date)
-    out = shipment_features(out, tables["shipments"], date)
-    out = return_features(out, tables["return_lines"], date)
-    return geography_features(out, tables["product_reviews"], tables["shoppers"],
-                              tables["zip_regions"], date)
+    # Every block is built from the bare date set and joined on the date, so
+    # no block's plan contains another's.
+    blocks = [
+        calendar_features(days, date),
+        holiday_flags(spark, days, date, causal=causal_holidays),
+        traffic_features(days, tables["site_traffic"], date=date),
+        promotion_features(days, tables["promos"], date),
+        inventory_features(days, tables["stock_snapshots"], date),
+        review_features(days, tables["product_reviews"], date),
+        shipment_features(days, tables["shipments"], date),
+        return_features(days, tables["return_lines"], date),
+        geography_features(days, tables["product_reviews"], tables["shoppers"],
+                           tables["zip_regions"], date),
+    ]
+    out = days
+    for block in blocks:
+        out = out.join(block, date)
+    return out
 
 
 def build_features(spark: SparkSession, series: DataFrame, tables: dict[str, DataFrame],

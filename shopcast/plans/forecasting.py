@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -111,6 +112,7 @@ class ForecastConfig:
     attribution_rows: int = 300
     top_features: int = 25
     space: SearchSpace = SearchSpace()
+    tune: bool = True
 
     @classmethod
     def compact(cls, **changes) -> ForecastConfig:
@@ -146,11 +148,23 @@ def model_table(features: DataFrame, targets: Sequence[str], keys: Sequence[str]
     return assemble(labelled, cols, "features"), cols
 
 
-def persist(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder (reliable, lineage cut)."""
+_TABLE_IDS = iter(range(10 ** 9))
+_TABLE_IDS_LOCK = threading.Lock()
+
+
+def persist(df: DataFrame, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table under ``folder`` and read it back.
+
+    The folder lives in the session's shared checkpoint root, so the table
+    survives the loss of any executor and cuts the lineage: later stages
+    never recompute the plan that produced it.
+    """
+    with _TABLE_IDS_LOCK:
+        path = f"{folder}/tables/{name}-{next(_TABLE_IDS):05d}"
     if partitions:
         df = df.repartition(partitions)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # --------------------------------------------------------------------------
@@ -169,7 +183,8 @@ def early_stopped_rmse(losses: Sequence[float], patience: int) -> tuple[float, i
     return math.sqrt(best), best_i + 1
 
 
-def search_trees(train: DataFrame, target: str, config: ForecastConfig) -> pd.DataFrame:
+def search_trees(train: DataFrame, target: str, config: ForecastConfig,
+                 folder: str) -> pd.DataFrame:
     """Seeded random search of tree settings on the log label of ``target``.
 
     The first ``search_fraction`` of the training rows by date fit, the rest
@@ -178,8 +193,8 @@ def search_trees(train: DataFrame, target: str, config: ForecastConfig) -> pd.Da
     """
     label = label_col(target)
     split = fraction_split(train, DATE, config.search_fraction, roles=("fit", "score"))
-    fit_rows = persist(split.where("role = 'fit'"), 1)
-    score_rows = persist(split.where("role = 'score'"), 1)
+    fit_rows = persist(split.where("role = 'fit'").drop("role"), folder, f"fit-{target}", 1)
+    score_rows = persist(split.where("role = 'score'").drop("role"), folder, f"score-{target}", 1)
     rng = np.random.default_rng([config.seed, config.targets.index(target)])
     trials = [config.space.draw(rng) for _ in range(config.trials)]
 
@@ -251,14 +266,15 @@ class ForecastRun:
     # -- data ---------------------------------------------------------------
     def features(self) -> DataFrame:
         return self._once("features", lambda: persist(build_features(
-            self.spark, self.series, self.tables, self.config.targets, self.keys)))
+            self.spark, self.series, self.tables, self.config.targets, self.keys),
+            self.folder, "features"))
 
     def _table(self) -> tuple[DataFrame, list[str]]:
         def build():
             table, cols = model_table(self.features(), self.config.targets, self.keys,
                                       warmup_rows=self.config.warmup_rows,
                                       same_day=self.series.columns)
-            return persist(table), cols
+            return persist(table, self.folder, "model-table"), cols
         return self._once("table", build)
 
     def table(self) -> DataFrame:
@@ -271,21 +287,27 @@ class ForecastRun:
         return F.col(DATE).between(F.lit(self.config.holdout_start), F.lit(self.config.holdout_end))
 
     def training_rows(self) -> DataFrame:
-        return self._once("train", lambda: persist(self.table().where(~self.holdout())))
+        return self._once("train", lambda: persist(self.table().where(~self.holdout()),
+                                                   self.folder, "training-rows"))
 
     def holdout_rows(self) -> DataFrame:
-        return self._once("holdout", lambda: persist(self.table().where(self.holdout())))
+        return self._once("holdout", lambda: persist(self.table().where(self.holdout()),
+                                                     self.folder, "holdout-rows"))
 
     # -- models -------------------------------------------------------------
     def estimator(self, target: str, model: str) -> HybridRegressor:
-        settings = self.tuned(target) if model == "hybrid_a" else PRESET_B
+        if model == "hybrid_a":
+            settings = self.tuned(target) if self.config.tune else PRESET_A
+        else:
+            settings = PRESET_B
         return HybridRegressor(TREND_COLUMNS, "features", label_col(target), settings,
                                self.config.alpha, self.config.residual_clip,
                                self.config.max_rounds, self.config.seed)
 
     def search(self, target: str) -> pd.DataFrame:
         return self._once(f"search:{target}",
-                          lambda: search_trees(self.training_rows(), target, self.config))
+                          lambda: search_trees(self.training_rows(), target, self.config,
+                                                     self.folder))
 
     def search_table(self) -> DataFrame:
         frames = [self.search(t) for t in self.config.targets]
@@ -318,7 +340,8 @@ class ForecastRun:
         (target, model) with fold NULL; out-of-fold predictions are written
         to ``folder/oof``."""
         def build():
-            folds = persist(expanding_folds(self.table(), DATE, self.config.folds, self.keys))
+            folds = persist(expanding_folds(self.table(), DATE, self.config.folds, self.keys),
+                            self.folder, "folds")
             rows, oof = [], None
             for target in self.config.targets:
                 label = label_col(target)
@@ -333,7 +356,7 @@ class ForecastRun:
                             F.lit(model).alias("model"), F.lit(fold).alias("fold"),
                             F.col(label).alias("label"),
                             F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
-                        pred = persist(pred, 1)
+                        pred = persist(pred, self.folder, f"oof-{target}-{model}-{fold}", 1)
                         err = F.col("label") - F.col("prediction")
                         score = pred.agg(F.sqrt(F.avg(err * err))).collect()[0][0]
                         scores.append(score)
@@ -379,7 +402,7 @@ class ForecastRun:
                                        F.col(f"pred_{t}").alias("predicted"))
                               for t in self.config.targets])
             return persist(scored.select(*self.keys, DATE, F.explode(parts).alias("p"))
-                           .select(*self.keys, DATE, "p.*"))
+                           .select(*self.keys, DATE, "p.*"), self.folder, "validation")
         return self._once("validation", build)
 
     def holdout_metrics(self) -> DataFrame:
@@ -404,7 +427,8 @@ class ForecastRun:
             w = Window.partitionBy("target", "model").orderBy(F.desc("mean_abs_shap"),
                                                               F.asc("feature"))
             ranked = parts.withColumn("rank", F.row_number().over(w))
-            return persist(ranked.where(F.col("rank") <= self.config.top_features))
+            return persist(ranked.where(F.col("rank") <= self.config.top_features),
+                           self.folder, "attribution")
         return self._once("attribution", build)
 
     # -- forecast -----------------------------------------------------------
@@ -412,11 +436,16 @@ class ForecastRun:
         """Per-day features of the horizon days, built over history and
         horizon together (carried-forward values continue across the
         cutoff), holidays seen causally."""
-        history_dates = self.series.select(DATE).distinct()
-        horizon = horizon_days(self.series, [], DATE, self.config.cutoff, self.config.horizon_end)
-        dates = history_dates.unionByName(horizon).distinct()
-        feats = day_features(self.spark, dates, self.tables, DATE, causal_holidays=True)
-        return feats.where(F.col(DATE) >= F.lit(self.config.cutoff))
+        def build():
+            history_dates = self.series.select(DATE).distinct()
+            horizon = horizon_days(self.series, [], DATE, self.config.cutoff,
+                                   self.config.horizon_end)
+            dates = persist(history_dates.unionByName(horizon).distinct(), self.folder,
+                            "forecast-dates", 1)
+            feats = day_features(self.spark, dates, self.tables, DATE, causal_holidays=True)
+            return persist(feats.where(F.col(DATE) >= F.lit(self.config.cutoff)), self.folder,
+                           "horizon-features")
+        return self._once("horizon_features", build)
 
     def forecast(self) -> DataFrame:
         def build():
@@ -436,7 +465,7 @@ class ForecastRun:
                                            self.keys)
             out = recursive_forecast(self.series.select(*self.keys, DATE, *targets), horizon,
                                      predictor, targets, DATE, self.keys, tail_rows=TAIL_ROWS)
-            return persist(out)
+            return persist(out, self.folder, "forecast")
         return self._once("forecast", build)
 
 
@@ -463,6 +492,11 @@ def shap_means(sample: DataFrame, names: list[str], ensemble: Ensemble, target:
                         "feature", "mean_abs_shap", F.lit(base).alias("expected_value"))
 
 
+def series_indicator(name: object) -> str:
+    """Column name of the 0/1 indicator of one series key value."""
+    return "series_" + re.sub(r"[^0-9A-Za-z]", "_", str(name))
+
+
 @dataclass
 class RowScorer:
     """A fitted hybrid as plain arrays: trend coefficients over feature
@@ -497,7 +531,7 @@ def ensemble_predictor(targets: list[str], names: list[str],
         for i, c in enumerate(names):
             v = values.get(c, row.get(c, 0.0))
             if c in key_dummies:
-                v = 1.0 if c == f"series_{row[keys[0]]}" else 0.0
+                v = 1.0 if c == series_indicator(row[keys[0]]) else 0.0
             x[i] = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
         out = {}
         for t in targets:
@@ -539,8 +573,13 @@ def segment_series(spark: SparkSession, folder: str) -> DataFrame:
 def segment_run(spark: SparkSession, folder: str,
                 config: ForecastConfig | None = None) -> ForecastRun:
     """A pooled many-series run: one model over every segment's daily revenue,
-    each segment forecast from its own history."""
-    config = config or ForecastConfig.compact(targets=("revenue",))
+    each segment forecast from its own history.
+
+    The pooled table grows with the number of series, so the tree settings
+    are not searched again: the leaf-limited and depth-limited presets form
+    the ensemble, weighted by cross-validation as in the company run.
+    """
+    config = config or ForecastConfig.compact(targets=("revenue",), tune=False)
     key = (spark.sparkContext.applicationId, folder, config, "segment")
     with _RUNS_LOCK:
         if key not in _RUNS:
@@ -561,8 +600,8 @@ class SegmentRun(ForecastRun):
             names = [r[0] for r in self.series.select(self.keys[0]).distinct()
                      .orderBy(self.keys[0]).collect()]
             dummies = [F.when(F.col(self.keys[0]) == n, 1.0).otherwise(0.0)
-                       .alias(f"series_{n}") for n in names]
-            return persist(feats.select("*", *dummies))
+                       .alias(series_indicator(n)) for n in names]
+            return persist(feats.select("*", *dummies), self.folder, "features")
         return self._once("features", build)
 
 

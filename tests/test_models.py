@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -63,8 +64,9 @@ def test_search_shape_and_seed(spark):
     table = fc.model_table(rows.withColumn("lag", rows.revenue), ["revenue"],
                            same_day=["x"])[0]
     config = fc.ForecastConfig.compact(targets=("revenue",), trials=3, max_rounds=2)
-    first = fc.search_trees(table, "revenue", config)
-    again = fc.search_trees(table, "revenue", config)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = fc.search_trees(table, "revenue", config, folder)
+    again = fc.search_trees(table, "revenue", config, folder)
     assert len(first) == 3 and first["is_best"].sum() == 1
     assert first["log_rmse"].min() == first.loc[first["is_best"], "log_rmse"].iloc[0]
     assert first.drop(columns="log_rmse").equals(again.drop(columns="log_rmse"))
