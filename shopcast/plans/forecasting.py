@@ -436,60 +436,87 @@ class ForecastRun:
         """Per-day features of the horizon days, built over history and
         horizon together (carried-forward values continue across the
         cutoff), holidays seen causally."""
-        def build():
-            history_dates = self.series.select(DATE).distinct()
-            horizon = horizon_days(self.series, [], DATE, self.config.cutoff,
-                                   self.config.horizon_end)
-            dates = persist(history_dates.unionByName(horizon).distinct(), self.folder,
-                            "forecast-dates", 1)
-            feats = day_features(self.spark, dates, self.tables, DATE, causal_holidays=True)
-            return persist(feats.where(F.col(DATE) >= F.lit(self.config.cutoff)), self.folder,
-                           "horizon-features")
-        return self._once("horizon_features", build)
+        return self._once("horizon_features", lambda: self._future_day_features(
+            self.series, self.tables, self.config.cutoff, self.config.horizon_end,
+            "horizon-features"))
+
+    def _future_day_features(self, history: DataFrame, tables: dict[str, DataFrame],
+                             start: dt.date, end: dt.date, name: str) -> DataFrame:
+        history_dates = history.select(DATE).distinct()
+        horizon = horizon_days(history, [], DATE, start, end)
+        dates = persist(history_dates.unionByName(horizon).distinct(), self.folder,
+                        f"{name}-dates", 1)
+        feats = day_features(self.spark, dates, tables, DATE, causal_holidays=True)
+        return persist(feats.where(F.col(DATE) >= F.lit(start)), self.folder, name)
+
+    def _recursive(self, history: DataFrame, day_feats: DataFrame, start: dt.date,
+                   end: dt.date, name: str) -> DataFrame:
+        """Day-by-day ensemble forecast of every series from ``start`` to
+        ``end``, each day's forecast feeding the next day's history."""
+        targets = list(self.config.targets)
+        names = self.feature_names()
+        models = {(t, m): scorer(self.spark, self.fitted(t, m),
+                                 f"{self.folder}/trees_{t}_{m}", names)
+                  for t in targets for m in MODELS}
+        weights = self.weight_map()
+        day_cols = [c for c in names if c in day_feats.columns]
+        horizon = day_feats.select(DATE, *day_cols)
+        if self.keys:
+            horizon = horizon_days(history, self.keys, DATE, start, end).join(horizon, DATE)
+        key_dummies = [c for c in names if c.startswith("series_")]
+        predictor = ensemble_predictor(targets, names, models, weights, key_dummies, self.keys)
+        out = recursive_forecast(history.select(*self.keys, DATE, *targets), horizon,
+                                 predictor, targets, DATE, self.keys, tail_rows=TAIL_ROWS)
+        return persist(out, self.folder, name)
 
     def forecast(self) -> DataFrame:
+        return self._once("forecast", lambda: self._recursive(
+            self.series, self.horizon_features(), self.config.cutoff, self.config.horizon_end,
+            "forecast"))
+
+    def holdout_recursion(self) -> DataFrame:
+        """The holdout window forecast day by day as of its first day: the
+        history before it, side tables as they stood then, and the models
+        fitted without it, so the score is the one the horizon forecast would
+        earn, not the flatter one-step score that sees every actual lag."""
         def build():
-            targets = list(self.config.targets)
-            names = self.feature_names()
-            models = {(t, m): scorer(self.spark, self.fitted(t, m),
-                                     f"{self.folder}/trees_{t}_{m}", names)
-                      for t in targets for m in MODELS}
-            weights = self.weight_map()
-            day_cols = [c for c in names if c in self.horizon_features().columns]
-            horizon = self.horizon_features().select(DATE, *day_cols)
-            if self.keys:
-                horizon = horizon_days(self.series, self.keys, DATE, self.config.cutoff,
-                                       self.config.horizon_end).join(horizon, DATE)
-            key_dummies = [c for c in names if c.startswith("series_")]
-            predictor = ensemble_predictor(targets, names, models, weights, key_dummies,
-                                           self.keys)
-            out = recursive_forecast(self.series.select(*self.keys, DATE, *targets), horizon,
-                                     predictor, targets, DATE, self.keys, tail_rows=TAIL_ROWS)
-            return persist(out, self.folder, "forecast")
-        return self._once("forecast", build)
-
-
-def shap_means(sample: DataFrame, names: list[str], ensemble: Ensemble, target: str,
-               model: str) -> DataFrame:
-    """Mean |SHAP| per feature over ``sample``, computed per partition on the
-    executors (the tree arrays travel with the function) and averaged by a
-    grouped aggregate."""
-    n = len(names)
-
-    def attribute(batches):
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=float)
-            totals = np.zeros(n)
-            for row in x:
-                totals += np.abs(ensemble_shap(ensemble, row))
-            yield pd.DataFrame({"feature": names, "abs_sum": totals,
-                                "rows": np.full(n, len(x), dtype=np.int64)})
-
-    partial = sample.mapInPandas(attribute, "feature string, abs_sum double, rows long")
-    means = partial.groupBy("feature").agg((F.sum("abs_sum") / F.sum("rows")).alias("mean_abs_shap"))
-    base = float(sum(w * expected_value(t) for w, t in zip(ensemble.weights, ensemble.trees)))
-    return means.select(F.lit(target).alias("target"), F.lit(model).alias("model"),
-                        "feature", "mean_abs_shap", F.lit(base).alias("expected_value"))
+            start, end = self.config.holdout_start, self.config.holdout_end
+            history = self.series.where(F.col(DATE) < F.lit(start))
+            feats = self._future_day_features(history, tables_as_of(self.tables, start),
+                                              start, end, "holdout-day-features")
+            return self._recursive(history, feats, start, end, "holdout-recursion")
+        return self._once("holdout_recursion", build)
+
+    def recursive_validation_series(self) -> DataFrame:
+        """Actual and recursively forecast value per holdout day and target."""
+        targets = self.config.targets
+        actual = self.series.select(*self.keys, DATE, *[F.col(t).alias(f"_actual_{t}")
+                                                        for t in targets])
+        joined = self.holdout_recursion().join(actual, [*self.keys, DATE])
+        parts = F.array(*[F.struct(F.lit(REPORT_NAMES.get(t, t)).alias("target"),
+                                   F.col(f"_actual_{t}").cast("double").alias("actual"),
+                                   F.col(t).alias("predicted"))
+                          for t in targets])
+        return joined.select(*self.keys, DATE, F.explode(parts).alias("p")).select(
+            *self.keys, DATE, "p.*")
+
+
+# Event date of each side table: a row is known from that day on. The
+# promotion calendar is planned ahead, so it is known in full.
+KNOWN_FROM = {"site_traffic": "traffic_date", "stock_snapshots": "snapshot_date",
+              "product_reviews": "review_date", "shipments": "ship_date",
+              "return_lines": "return_date"}
+
+
+def tables_as_of(tables: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
+    """The side tables as they stood before ``day``: rows dated on or after
+    it are dropped and deliveries not made by then are unknown."""
+    out = dict(tables)
+    for name, col in KNOWN_FROM.items():
+        out[name] = tables[name].where(F.col(col) < F.lit(day))
+    out["shipments"] = out["shipments"].withColumn(
+        "delivery_date", F.when(F.col("delivery_date") < F.lit(day), F.col("delivery_date")))
+    return out
 
 
 def series_indicator(name: object) -> str:
@@ -714,3 +741,26 @@ def segment_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     run = segment_run(spark, folder)
     forecast = run.forecast()
     return forecast.select("segment", DATE, (F.rint(F.col("revenue") * 100) / 100).alias("revenue"))
+
+
+def recursive_holdout_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout scores of the day-by-day forecast beside the one-step scores:
+    per target the MAE, RMSE and R-squared of each, and the days scored."""
+    run = company_run(spark, folder)
+    series = run.recursive_validation_series()
+    recursive = (regression_metrics(series, "actual", "predicted", ["target"])
+                 .join(series.groupBy("target").agg(F.countDistinct(DATE).alias("days")),
+                       "target"))
+    one_step = run.holdout_metrics().select(
+        "target", *[F.col(c).alias(f"one_step_{c}") for c in ("mae", "rmse", "r2")])
+    return recursive.join(one_step, "target").select(
+        "target", "days", "mae", "rmse", "r2", "one_step_mae", "one_step_rmse", "one_step_r2")
+
+
+def segment_holdout_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE, RMSE and R-squared of the pooled segment model per segment and
+    target on the holdout days."""
+    run = segment_run(spark, folder)
+    metrics = regression_metrics(run.validation_series(), "actual", "predicted",
+                                 ["segment", "target"])
+    return metrics.select("segment", "target", "mae", "rmse", "r2")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
@@ -90,3 +91,46 @@ def test_hybrid_beats_trend_alone(spark):
     hybrid_rmse = np.sqrt(np.mean((scored["prediction"] - y) ** 2))
     trend_rmse = np.sqrt(np.mean((trend_only - y) ** 2))
     assert hybrid_rmse < 0.5 * trend_rmse
+
+
+def test_tables_as_of_keeps_only_what_was_known(spark):
+    day = dt.date(2022, 3, 10)
+    # Made-up side-table rows on both sides of the cut.
+    tables = {
+        "site_traffic": spark.createDataFrame(
+            [(dt.date(2022, 3, 9), 5), (dt.date(2022, 3, 10), 7)], "traffic_date date, sessions int"),
+        "stock_snapshots": spark.createDataFrame(
+            [(dt.date(2022, 2, 28),), (dt.date(2022, 3, 31),)], "snapshot_date date"),
+        "product_reviews": spark.createDataFrame(
+            [(dt.date(2022, 3, 1),), (dt.date(2022, 3, 11),)], "review_date date"),
+        "shipments": spark.createDataFrame(
+            [(1, dt.date(2022, 3, 1), dt.date(2022, 3, 4)),
+             (2, dt.date(2022, 3, 8), dt.date(2022, 3, 12)),
+             (3, dt.date(2022, 3, 10), dt.date(2022, 3, 13))],
+            "order_id int, ship_date date, delivery_date date"),
+        "return_lines": spark.createDataFrame(
+            [(dt.date(2022, 3, 9),), (dt.date(2022, 4, 1),)], "return_date date"),
+        "promos": spark.createDataFrame(
+            [(dt.date(2022, 3, 20), dt.date(2022, 3, 25))], "start_date date, end_date date"),
+    }
+    cut = fc.tables_as_of(tables, day)
+    assert [r[0] for r in cut["site_traffic"].collect()] == [dt.date(2022, 3, 9)]
+    assert cut["stock_snapshots"].count() == 1 and cut["product_reviews"].count() == 1
+    assert cut["return_lines"].count() == 1
+    ships = {r.order_id: r.delivery_date for r in cut["shipments"].collect()}
+    assert ships == {1: dt.date(2022, 3, 4), 2: None}
+    assert cut["shipments"].columns == tables["shipments"].columns
+    assert cut["promos"].count() == 1
+
+
+def test_holdout_recursion_covers_the_window(spark):
+    config = fc.ForecastConfig.compact(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    run = fc.company_run(spark, data_dir("sf0.001"), config)
+    series = run.recursive_validation_series().toPandas()
+    actual_days = run.series.where(run.holdout()).select("sale_date").distinct().count()
+    assert set(series["target"]) == {"Revenue", "COGS"}
+    for _, part in series.groupby("target"):
+        assert len(part) == actual_days == part["sale_date"].nunique()
+        assert np.isfinite(part["predicted"]).all() and (part["predicted"] >= 0).all()
+    forecast = run.holdout_recursion()
+    assert forecast.count() == (config.holdout_end - config.holdout_start).days + 1
