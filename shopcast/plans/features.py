@@ -63,7 +63,11 @@ def daily_spine(totals: DataFrame, keys: Sequence[str] = (), date: str = DATE) -
 
 def attach(spine: DataFrame, block: DataFrame, date: str = DATE,
            keys: Sequence[str] = ()) -> DataFrame:
-    """Left-join a block (one row per key and date) to the spine."""
+    """Left-join a block (one row per key and date) to the spine.
+
+    Per-day blocks passed here with a broadcast hint hold one row per
+    calendar day, so their size is bounded by the date range, not the data.
+    """
     return spine.join(block, [*keys, date], "left")
 
 
@@ -227,7 +231,9 @@ def review_regions(reviews: DataFrame, shoppers: DataFrame, regions: DataFrame)
     """Each review with its shopper's home region; a zip listed twice takes its
     smallest region name, and anything unmatched is ``Unknown``."""
     zip_region = regions.groupBy("zip").agg(F.min("region").alias("region"))
-    homes = shoppers.select("shopper_id", "zip").join(F.broadcast(zip_region), "zip", "left")
+    # No hint: the zip list has no stated bound, so adaptive execution
+    # broadcasts it only when its measured size is under the threshold.
+    homes = shoppers.select("shopper_id", "zip").join(zip_region, "zip", "left")
     tagged = reviews.select("review_date", "shopper_id").join(
         homes.select("shopper_id", "region"), "shopper_id", "left")
     return tagged.select("review_date",
