@@ -134,3 +134,17 @@ def test_holdout_recursion_covers_the_window(spark):
         assert np.isfinite(part["predicted"]).all() and (part["predicted"] >= 0).all()
     forecast = run.holdout_recursion()
     assert forecast.count() == (config.holdout_end - config.holdout_start).days + 1
+
+
+def test_attribution_ranks_top_features(spark):
+    config = fc.ForecastConfig.compact(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    run = fc.company_run(spark, data_dir("sf0.001"), config)
+    top = run.attribution().toPandas()
+    assert set(zip(top["target"], top["model"])) == {(t, m) for t in fc.TARGETS
+                                                    for m in fc.MODELS}
+    for _, part in top.groupby(["target", "model"]):
+        part = part.sort_values("rank")
+        assert list(part["rank"]) == list(range(1, len(part) + 1))
+        assert len(part) <= config.top_features
+        assert part["mean_abs_shap"].is_monotonic_decreasing
+        assert (part["mean_abs_shap"] >= 0).all() and part["feature"].is_unique
