@@ -108,7 +108,7 @@ class ForecastConfig:
     residual_clip: float = 5.0
     seed: int = 42
     max_rounds: int | None = None
-    parallelism: int = 4
+    parallelism: int | None = None
     attribution_rows: int = 300
     top_features: int = 25
     space: SearchSpace = SearchSpace()
@@ -207,7 +207,10 @@ def search_trees(train: DataFrame, target: str, config: ForecastConfig,
         return {"target": target, "trial": i, **settings.as_dict(), "log_rmse": rmse,
                 "best_rounds": rounds}
 
-    with ThreadPoolExecutor(max_workers=config.parallelism) as pool:
+    # Each trial is a chain of small jobs over one partition, so as many run
+    # at once as the session has task slots unless a number is given.
+    workers = config.parallelism or train.sparkSession.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, config.trials))) as pool:
         rows = list(pool.map(run, range(config.trials)))
     table = pd.DataFrame(rows)
     best = table.sort_values(["log_rmse", "trial"]).iloc[0]["trial"]
