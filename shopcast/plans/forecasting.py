@@ -345,25 +345,39 @@ class ForecastRun:
         def build():
             folds = persist(expanding_folds(self.table(), DATE, self.config.folds, self.keys),
                             self.folder, "folds")
+            # Estimators (and the search they may need) are settled here, so
+            # the concurrent fits below only fit, predict and score.
+            estimators = {(t, m): self.estimator(t, m) for t in self.config.targets
+                          for m in MODELS}
+            cells = [(t, m, k) for t in self.config.targets for m in MODELS
+                     for k in range(self.config.folds)]
+
+            def score(cell):
+                target, model, fold = cell
+                label = label_col(target)
+                train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
+                test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
+                fitted = estimators[(target, model)].fit(train)
+                pred = fitted.transform(test).select(
+                    *self.keys, DATE, F.lit(target).alias("target"),
+                    F.lit(model).alias("model"), F.lit(fold).alias("fold"),
+                    F.col(label).alias("label"),
+                    F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+                pred = persist(pred, self.folder, f"oof-{target}-{model}-{fold}", 1)
+                err = F.col("label") - F.col("prediction")
+                return pred, float(pred.agg(F.sqrt(F.avg(err * err))).collect()[0][0])
+
+            workers = self.config.parallelism or self.spark.sparkContext.defaultParallelism
+            with ThreadPoolExecutor(max_workers=max(1, min(workers, len(cells)))) as pool:
+                results = dict(zip(cells, pool.map(score, cells)))
             rows, oof = [], None
             for target in self.config.targets:
-                label = label_col(target)
                 for model in MODELS:
                     scores = []
                     for fold in range(self.config.folds):
-                        train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
-                        test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
-                        fitted = self.estimator(target, model).fit(train)
-                        pred = fitted.transform(test).select(
-                            *self.keys, DATE, F.lit(target).alias("target"),
-                            F.lit(model).alias("model"), F.lit(fold).alias("fold"),
-                            F.col(label).alias("label"),
-                            F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
-                        pred = persist(pred, self.folder, f"oof-{target}-{model}-{fold}", 1)
-                        err = F.col("label") - F.col("prediction")
-                        score = pred.agg(F.sqrt(F.avg(err * err))).collect()[0][0]
-                        scores.append(score)
-                        rows.append((target, model, fold, float(score)))
+                        pred, value = results[(target, model, fold)]
+                        scores.append(value)
+                        rows.append((target, model, fold, value))
                         oof = pred if oof is None else oof.unionByName(pred)
                     rows.append((target, model, None, float(np.mean(scores))))
             if oof is not None:

@@ -148,3 +148,15 @@ def test_attribution_ranks_top_features(spark):
         assert len(part) <= config.top_features
         assert part["mean_abs_shap"].is_monotonic_decreasing
         assert (part["mean_abs_shap"] >= 0).all() and part["feature"].is_unique
+
+
+def test_concurrent_cross_validation_matches_sequential(spark):
+    base = dict(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    folder = data_dir("sf0.001")
+    together = fc.company_run(spark, folder, fc.ForecastConfig.compact(**base))
+    alone = fc.company_run(spark, folder, fc.ForecastConfig.compact(parallelism=1, **base))
+    key = ["target", "model", "fold"]
+    a = together.cross_validation().toPandas().sort_values(key, na_position="last")
+    b = alone.cross_validation().toPandas().sort_values(key, na_position="last")
+    assert len(a) == 2 * 2 * 3
+    assert np.allclose(a["log_rmse"].to_numpy(), b["log_rmse"].to_numpy(), rtol=1e-9)
