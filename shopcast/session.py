@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +47,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder the cluster names for reliable checkpoints and job state.
 
     Streaming checkpoints, written intermediate tables and ``checkpoint()``
-    output all live below it, so they survive the loss of any executor.
+    output all live below it, so they survive the loss of any executor. A session on
+    this machine alone that names none gets a fresh temporary folder.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
+    if not directory and spark.sparkContext.master.startswith("local["):
+        directory = tempfile.mkdtemp(prefix="run-", dir="/tmp")  # one machine: all tasks see it
+        spark.sparkContext.setCheckpointDir(directory)
     if not directory:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
