@@ -85,7 +85,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     found = find_credentials(table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["rank"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS[:3]]
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
