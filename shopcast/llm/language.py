@@ -24,7 +24,7 @@ BUCKETS = 1 << 17
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Distinct words whose feature sums a worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -146,7 +146,8 @@ class LanguageModel:
         """(words, probabilities of the languages for each word) of every text."""
         words = [WORDS.findall(t.lower()) for t in texts]
         every = [w for own in words for w in own]
-        new = {w for w in every if w not in self.known}
+        rows = list(map(self.known.get, every))
+        new = {w for w, row in zip(every, rows) if row is None} if None in rows else ()
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set(every)
@@ -156,10 +157,10 @@ class LanguageModel:
             sums = np.add.reduceat(self.weights[list(chain.from_iterable(features))], starts, axis=0)
             self.sums = np.concatenate((self.sums[:len(self.known)], sums))
             self.known.update(zip(new, range(len(self.known), len(self.sums))))
+            rows = list(map(self.known.get, every))
         lengths = np.array([len(own) for own in words], dtype=int)
         if every and self.languages:
-            scores = self.sums[np.fromiter(map(self.known.__getitem__, every), dtype=np.int64, count=len(every))]
-            shares, _, _ = forward_backward(scores, self.moves, self.start, lengths)
+            shares, _, _ = forward_backward(self.sums[np.array(rows)], self.moves, self.start, lengths)
         else:
             shares = np.zeros((len(every), len(self.languages)))
         end = 0

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shopcast.llm.common import schema_with, table, text_slices
 
 SPACE = "▁"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+SPLITS = (f"{SPACE}*(?:[{LATIN}]+|[^{LATIN}{SPACE}]+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words, and pairs of pieces, that a worker remembers.
 REMEMBERED = 1 << 19
 
@@ -59,7 +61,7 @@ class PieceModel:
     surface: list[bytes]
     merges: bool
     fits: dict[int, bool] = field(default_factory=dict)
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
@@ -72,9 +74,10 @@ class PieceModel:
         self.reach: dict[str, int] = {}
         for piece in self.ids:
             self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 2))
-        # No piece goes on from another character to a space: every path has a boundary there.
-        self.words = None if any(SPACE in p.lstrip(SPACE) for p in self.ids) else re.compile(
-            f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Where no piece goes on, every path has a boundary: before spaces, and mostly
+        # also between Latin letters and other characters.
+        self.words = next((split for split in map(re.compile, SPLITS)
+                           if all(split.match(p).end() == len(p) for p in self.ids)), None)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -194,33 +197,38 @@ class PieceModel:
                 base, check = meeting, end + 4 * longest
         yield from settled(len(text))
 
-    def word(self, text: str) -> tuple[int, ...]:
+    def word(self, text: str) -> bytes:
+        """The ids of a word as 32-bit numbers."""
         ids: list[int] = []
         for piece, start, end in self.stream(text):
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in text[start:end].encode()]
-        return tuple(ids)
+        return np.array(ids, dtype=np.int32).tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text. Words that came before are looked up."""
         if not text:
-            return []
-        text, ids, known = SPACE + text.replace(" ", SPACE), [], self.known
+            return np.empty(0, dtype=np.int32)
+        text, known = SPACE + text.replace(" ", SPACE), self.known
         if self.words is None:
-            return list(self.word(text))
-        for word in self.words.findall(text):
-            found = known.get(word)
-            if found is None:
-                found = self.word(word)
-                if len(word) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = found
-            ids += found
-        return ids
+            return np.frombuffer(self.word(text), dtype=np.int32)
+        words = self.words.findall(text)
+        found = list(map(known.get, words))
+        if None in found:
+            for at, word in enumerate(words):
+                if found[at] is None:
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = self.word(word)
+                        if len(word) <= 64:
+                            if len(known) >= REMEMBERED:
+                                known.clear()
+                            known[word] = ids
+                    found[at] = ids
+        return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -244,8 +252,8 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
                 for text in texts:
                     text = text.decode("utf-8", "replace")
                     found = own.encode(text)
-                    ids.append(np.array(found, dtype=np.int32))
-                    same.append(own.decode(found) == text)
+                    ids.append(found)
+                    same.append(own.decode(found.tolist()) == text)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 part = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(

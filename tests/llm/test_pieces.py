@@ -23,7 +23,7 @@ def texts():
 def test_ids_match_the_library_and_decode_to_the_text(texts):
     model, library = PieceModel.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for text in texts:
-        ids = model.encode(text)
+        ids = model.encode(text).tolist()
         assert ids == library.encode(text)
         assert model.decode(ids) == text
 
