@@ -35,7 +35,7 @@ def vector_blocks(vectors: DataFrame, name: str) -> DataFrame:
 
     # Few full blocks: about one for each BLOCK rows.
     parts = max(1, round(vectors.count() / BLOCK))
-    packed = vectors.repartition(parts, F.xxhash64("id", "vector")).mapInPandas(
+    packed = vectors.repartition(parts).mapInPandas(
         pack, "ids binary, matrix binary, reach double")
     return saved(packed.withColumn("block", F.monotonically_increasing_id()), name)
 
