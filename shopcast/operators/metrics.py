@@ -38,7 +38,8 @@ def regression_metrics(df: DataFrame, actual: str, prediction: str,
     """MAE, RMSE and R² = 1 - SSE/SST per group, on the raw scale.
 
     SST is taken around the group's mean actual, as the population variance
-    times the count, so it is computed in the same single pass.
+    times the count, so it is computed in the same single pass. A constant
+    actual has no R².
     """
     rows = df.where(F.col(actual).isNotNull() & F.col(prediction).isNotNull())
     err = F.col(actual).cast("double") - F.col(prediction).cast("double")
@@ -46,14 +47,21 @@ def regression_metrics(df: DataFrame, actual: str, prediction: str,
     return rows.groupBy(*by).agg(
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.sum(err * err) / (F.var_pop(a) * F.count(a))).alias("r2"))
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.var_pop(a) * F.count(a))).alias("r2"))
 
 
 def ensemble_weights(scores: DataFrame, by: Sequence[str] = ("target",),
                      error: str = "log_rmse") -> DataFrame:
-    """Inverse-error weights: (1 / error) / sum of (1 / error) within each group."""
-    inv = F.lit(1.0) / F.col(error)
-    return scores.withColumn("weight", inv / F.sum(inv).over(Window.partitionBy(*by)))
+    """Inverse-error weights: (1 / error) / sum of (1 / error) within each group.
+
+    Models without error share the weight of their group equally.
+    """
+    group = Window.partitionBy(*by)
+    inv = F.try_divide(F.lit(1.0), F.col(error))
+    perfect = (F.col(error) == 0).cast("double")
+    return scores.withColumn("weight", F.when(
+        F.max(perfect).over(group) > 0, F.try_divide(perfect, F.sum(perfect).over(group))).otherwise(
+        inv / F.sum(inv).over(group)))
 
 
 def blend(predictions: DataFrame, weights: DataFrame, keys: Sequence[str],

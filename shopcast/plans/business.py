@@ -52,9 +52,12 @@ SELECT CAST(median(gap) AS DOUBLE) AS median_gap_days FROM g WHERE gap IS NOT NU
 
 def median_repurchase_gap_by_age_group(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Exact median gap per age group of the shopper (unknown shoppers form NULL)."""
-    ages = shoppers.select("shopper_id", "age_group")
-    tagged = orders.select("shopper_id", "order_date").join(ages, "shopper_id", "left")
-    hist = gap_histogram(tagged, "shopper_id", "order_date", group_cols=["age_group"])
+    # Gaps are counted per shopper before the join, so no shopper's orders travel.
+    gaps = gap_histogram(orders.withColumn("shopper", F.col("shopper_id")), "shopper_id", "order_date",
+                         group_cols=["shopper"])
+    ages = shoppers.select(F.col("shopper_id").alias("shopper"), "age_group")
+    hist = gaps.join(ages, "shopper", "left").groupBy("age_group", "gap_days").agg(
+        F.sum("weight").alias("weight"))
     med = weighted_median(hist, "gap_days", "weight", ["age_group"], out="median_gap_days")
     return med.select("age_group", "median_gap_days", F.col("n_values").alias("gaps"))
 
@@ -244,7 +247,7 @@ ORDER BY avg_bounce_rate ASC, traffic_source ASC LIMIT 1
 
 def promo_line_share(lines: DataFrame) -> DataFrame:
     """Percentage of order lines carrying a promotion code."""
-    return lines.agg((F.lit(100.0) * F.count("promo_id") / F.count(F.lit(1)))
+    return lines.agg(F.try_divide(F.lit(100.0) * F.count("promo_id"), F.count(F.lit(1)))
                      .cast("double").alias("promo_line_pct"))
 
 

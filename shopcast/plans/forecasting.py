@@ -452,10 +452,10 @@ class ForecastRun:
     def horizon_features(self) -> DataFrame:
         """Per-day features of the horizon days, built over history and
         horizon together (carried-forward values continue across the
-        cutoff), holidays seen causally."""
+        cutoff), holidays seen causally and side tables as known at the cutoff."""
         return self._once("horizon_features", lambda: self._future_day_features(
-            self.series, self.tables, self.config.cutoff, self.config.horizon_end,
-            "horizon-features"))
+            self.series, tables_as_of(self.tables, self.config.cutoff), self.config.cutoff,
+            self.config.horizon_end, "horizon-features"))
 
     def _future_day_features(self, history: DataFrame, tables: dict[str, DataFrame],
                              start: dt.date, end: dt.date, name: str) -> DataFrame:

@@ -101,3 +101,31 @@ def test_previous_month_snapshot(spark):
            f.inventory_features(_days(spark, D(2022, 1, 1), D(2022, 3, 31)), snaps).collect()}
     assert all(out[d].inv_stock_on_hand == 10.0 for d in out if d.month == 2)
     assert all(out[d].inv_stock_on_hand is None for d in out if d.month in (1, 3))
+
+
+def test_metrics_of_constant_actuals_and_perfect_models(spark):
+    from shopcast.operators.metrics import ensemble_weights, regression_metrics
+
+    rows = spark.createDataFrame([("a", 2.0, 1.0), ("a", 2.0, 3.0)], "target string, actual double, predicted double")
+    (found,) = regression_metrics(rows, "actual", "predicted", ["target"]).collect()
+    assert (found.mae, found.rmse, found.r2) == (1.0, 1.0, None)
+    scores = spark.createDataFrame([("a", "x", 0.0), ("a", "y", 0.5), ("b", "x", 0.1), ("b", "y", 0.3)],
+                                   "target string, model string, log_rmse double")
+    weights = {(r.target, r.model): round(r.weight, 9) for r in ensemble_weights(scores).collect()}
+    assert weights == {("a", "x"): 1.0, ("a", "y"): 0.0, ("b", "x"): 0.75, ("b", "y"): 0.25}
+
+
+def test_horizon_features_ignore_side_rows_after_the_cutoff(spark):
+    """The reviews dated 2023 are made up and extreme."""
+    import datetime as dt
+
+    from shopcast.plans.forecasting import KNOWN_FROM, tables_as_of
+
+    day = dt.date(2023, 1, 1)
+    tables = {name: spark.createDataFrame([(dt.date(2022, 12, 31), 1), (day, 999)], f"{column} date, rating int")
+              for name, column in KNOWN_FROM.items()}
+    tables["shipments"] = spark.createDataFrame(
+        [(dt.date(2022, 12, 30), dt.date(2023, 1, 2)), (day, day)], "ship_date date, delivery_date date")
+    known = tables_as_of(tables, day)
+    assert all(known[name].count() == 1 for name in KNOWN_FROM)
+    assert known["shipments"].first().delivery_date is None
