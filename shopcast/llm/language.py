@@ -30,12 +30,26 @@ REMEMBERED = 1 << 19
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Buckets of a word's prefixes, suffixes, character n-grams and lexicon entry."""
     marked = f"<{word}>"
-    names = [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3, 4)]
-    names += [marked[i:i + 3] for i in range(len(marked) - 2)]
-    names.append(f"l{lexicon.get(word, -1)}")
+    names = [marked[i:i + 3] for i in range(len(marked) - 2)]
+    names += [marked[:2], marked[:4], marked[-2:], marked[-4:], marked[-5:], LEXICON[lexicon.get(word, -1)]]
     if word in lexicon:
-        names.append(f"w{word}")
-    return [crc32(name.encode()) % BUCKETS for name in names]
+        names.append(marked)
+    return [BUCKET_OF[name] for name in names]
+
+
+class Buckets(dict):
+    """Buckets of feature names, computed once; affixes and n-grams soon repeat."""
+
+    def __missing__(self, name: str) -> int:
+        bucket = crc32(name.encode()) % BUCKETS
+        if len(self) < REMEMBERED:
+            self[name] = bucket
+        return bucket
+
+
+BUCKET_OF = Buckets()
+#: Names of the feature that tells a word's language in the lexicon; the last: none.
+LEXICON = [f"lexicon {i}" for i in range(256)]
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, start: np.ndarray, lengths: np.ndarray,
