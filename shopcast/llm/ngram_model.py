@@ -19,7 +19,7 @@ SEGMENTS, SEGMENT_BITS = 1 << 10, 1 << 18
 #: Most frequent words whose exact counts are broadcast beside the filter, at most.
 FREQUENT = 1 << 18
 #: Words whose keys a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Weight of the counts after the previous word; the rest goes to the word's own count.
 TRUST = 0.15
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -64,7 +64,7 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordKeys()
         for batch in batches:
-            for _, texts in text_slices(batch, text_col, 8 << 20):
+            for _, texts in text_slices(batch, text_col):
                 keys, pairs, _ = token_keys(texts, known)
                 for words, own in ((1, keys), (2, pairs)):
                     own, n = np.unique(own, return_counts=True)
@@ -176,7 +176,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (common, common_n, rest) = WordKeys(), shared.value
         for batch in batches:
-            for start, texts in text_slices(batch, "text"):
+            for start, texts in text_slices(batch, "text", 1 << 20):
                 keys, pairs, lengths = token_keys(texts, known)
                 firsts = np.cumsum(lengths) - lengths
                 at = np.searchsorted(common, keys)
