@@ -9,11 +9,10 @@ hybrids are cross-validated on three expanding time folds and weighted by
 inverse cross-validation error; their log-space blend is scored on the
 18-month holdout and rolled forward day by day to the forecast horizon.
 
-Every fit is a ``pyspark.ml`` job over the model table. The model table is
-written to the session's checkpoint folder once and reused by every fit, so
-executor loss never recomputes the feature plan. Independent fits (search
-trials) run concurrently from a thread pool, which Spark schedules as
-parallel jobs.
+The model table is written to the session's checkpoint folder once and reused
+by every fit, so executor loss never recomputes the feature plan. Independent
+fits (search trials, folds, final models) run concurrently from a thread pool,
+which Spark schedules as parallel jobs.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ import re
 import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,16 +32,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.operators.boosting import Forest, TreeSettings, fit_forest, forest_prediction
 from shopcast.operators.history import TAIL_ROWS, next_row_history
 from shopcast.operators.metrics import log_target, regression_metrics
-from shopcast.operators.models import (PRESET_A, PRESET_B, TREND_COLUMNS, Ensemble,
-                                       HybridModel, HybridRegressor, TreeSettings, assemble,
-                                       ensemble_shap, expected_value, export_trees, fit_trend,
-                                       trend_coefficients_table, tree_regressor)
+from shopcast.operators.models import (PRESET_A, PRESET_B, TREND_COLUMNS, HybridModel,
+                                       HybridRegressor, assemble, fit_trend,
+                                       trend_coefficients_table)
 from shopcast.operators.recursion import horizon_days, recursive_forecast
 from shopcast.operators.splits import (FORECAST_CUTOFF, HOLDOUT_END, HOLDOUT_START,
-                                       expanding_folds, fraction_split, history_before,
-                                       seeded_sample)
+                                       expanding_folds, history_before, seeded_sample)
 from shopcast.plans.features import (SIDE_TABLES, build_features, daily_line_revenue_by_segment,
                                      day_features, feature_columns)
 from shopcast.session import job_folder
@@ -55,13 +53,6 @@ REPORT_NAMES = {"revenue": "Revenue", "cogs": "COGS"}
 HORIZON_END = dt.date(2024, 7, 1)
 WARMUP_ROWS = 365
 
-# Boosting rounds per fit in the compact configuration. Spark's boosted
-# trees cost about half a second per round on a few thousand rows, so the
-# full schedule (50 trials per target of 400-2000 rounds, then 12
-# cross-validation and 4 final fits of 1000 rounds) takes many hours; the
-# compact run keeps every stage and setting but caps the rounds.
-COMPACT_ROUNDS = 6
-
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -107,18 +98,12 @@ class ForecastConfig:
     alpha: float = 500.0
     residual_clip: float = 5.0
     seed: int = 42
-    max_rounds: int | None = None
     parallelism: int | None = None
     attribution_rows: int = 300
     top_features: int = 25
     space: SearchSpace = SearchSpace()
     tune: bool = True
 
-    @classmethod
-    def compact(cls, **changes) -> ForecastConfig:
-        """Every stage and setting of the full run, with boosting rounds capped."""
-        return replace(cls(max_rounds=COMPACT_ROUNDS), **changes)
-
 
 # --------------------------------------------------------------------------
 # Model table
@@ -171,53 +156,34 @@ def persist(df: DataFrame, folder: str, name: str, partitions: int | None = None
 # Search
 # --------------------------------------------------------------------------
 
-def early_stopped_rmse(losses: Sequence[float], patience: int) -> tuple[float, int]:
-    """Best RMSE along a boosting curve that stops after ``patience`` rounds
-    without improvement; returns it and its number of rounds."""
-    best, best_i = float("inf"), 0
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best, best_i = loss, i
-        elif i - best_i >= patience:
-            break
-    return math.sqrt(best), best_i + 1
-
-
-def search_trees(train: DataFrame, target: str, config: ForecastConfig,
-                 folder: str) -> pd.DataFrame:
+def search_trees(train: DataFrame, target: str, config: ForecastConfig) -> pd.DataFrame:
     """Seeded random search of tree settings on the log label of ``target``.
 
     The first ``search_fraction`` of the training rows by date fit, the rest
-    score; each trial's score is its early-stopped RMSE along the boosting
-    curve. Trials run concurrently.
+    score; training stops after ``patience`` rounds without a better score.
+    Trials run concurrently, each in one task.
     """
-    label = label_col(target)
-    split = fraction_split(train, DATE, config.search_fraction, roles=("fit", "score"))
-    fit_rows = persist(split.where("role = 'fit'").drop("role"), folder, f"fit-{target}", 1)
-    score_rows = persist(split.where("role = 'score'").drop("role"), folder, f"score-{target}", 1)
     rng = np.random.default_rng([config.seed, config.targets.index(target)])
     trials = [config.space.draw(rng) for _ in range(config.trials)]
 
-    def run(i: int) -> dict:
-        settings = trials[i]
-        model = tree_regressor(settings, "features", label, max_rounds=config.max_rounds,
-                               seed=config.seed).fit(fit_rows)
-        losses = model.evaluateEachIteration(score_rows, "squared")
-        rmse, rounds = early_stopped_rmse(losses, config.patience)
-        return {"target": target, "trial": i, **settings.as_dict(), "log_rmse": rmse,
-                "best_rounds": rounds}
-
-    # Each trial is a chain of small jobs over one partition, so as many run
-    # at once as the session has task slots unless a number is given.
-    workers = config.parallelism or train.sparkSession.sparkContext.defaultParallelism
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, config.trials))) as pool:
-        rows = list(pool.map(run, range(config.trials)))
-    table = pd.DataFrame(rows)
-    best = table.sort_values(["log_rmse", "trial"]).iloc[0]["trial"]
-    table["is_best"] = table["trial"] == best
+    def run(settings: TreeSettings) -> float:
+        return fit_forest(train, label_col(target), settings, DATE, fraction=config.search_fraction,
+                          patience=config.patience, seed=config.seed, refit=False)[1]
+
+    scores = concurrently(run, trials, train.sparkSession, config.parallelism)
+    table = pd.DataFrame([{"target": target, "trial": i, **asdict(settings), "log_rmse": score}
+                          for i, (settings, score) in enumerate(zip(trials, scores))])
+    table["is_best"] = table.index == table["log_rmse"].fillna(np.inf).argmin()
     return table
 
 
+def concurrently(run, items: Sequence, spark: SparkSession, workers: int | None = None) -> list:
+    """``run`` of each item, as many at once as the session has task slots."""
+    workers = workers or spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(run, items))
+
+
 SEARCH_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("trial", T.IntegerType()),
     T.StructField("n_trees", T.IntegerType()), T.StructField("learning_rate", T.DoubleType()),
@@ -252,11 +218,11 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, series: DataFrame, tables: dict[str, DataFrame],
                  config: ForecastConfig, keys: Sequence[str] = (), name: str = "forecast"):
         self.spark = spark
-        self.series = history_before(series, DATE, config.cutoff)
+        self.folder = job_folder(spark, name)
+        self.series = persist(history_before(series, DATE, config.cutoff), self.folder, "series")
         self.tables = tables
         self.config = config
         self.keys = list(keys)
-        self.folder = job_folder(spark, name)
         self._lock = threading.RLock()
         self._cache: dict[str, object] = {}
 
@@ -303,14 +269,12 @@ class ForecastRun:
             settings = self.tuned(target) if self.config.tune else PRESET_A
         else:
             settings = PRESET_B
-        return HybridRegressor(TREND_COLUMNS, "features", label_col(target), settings,
-                               self.config.alpha, self.config.residual_clip,
-                               self.config.max_rounds, self.config.seed)
+        return HybridRegressor(TREND_COLUMNS, "features", label_col(target), settings, DATE,
+                               self.config.alpha, self.config.residual_clip, self.config.seed)
 
     def search(self, target: str) -> pd.DataFrame:
         return self._once(f"search:{target}",
-                          lambda: search_trees(self.training_rows(), target, self.config,
-                                                     self.folder))
+                          lambda: search_trees(self.training_rows(), target, self.config))
 
     def search_table(self) -> DataFrame:
         frames = [self.search(t) for t in self.config.targets]
@@ -326,9 +290,18 @@ class ForecastRun:
         write_report(best, path, "json")
         return path
 
+    def _models(self, rows: DataFrame) -> dict[tuple[str, str], HybridModel]:
+        cells = [(self.estimator(t, m), t, m) for t in self.config.targets for m in MODELS]
+        fits = concurrently(lambda cell: cell[0].fit(rows), cells, self.spark, self.config.parallelism)
+        return {(t, m): fit for (_, t, m), fit in zip(cells, fits)}
+
     def fitted(self, target: str, model: str) -> HybridModel:
-        return self._once(f"fit:{target}:{model}",
-                          lambda: self.estimator(target, model).fit(self.training_rows()))
+        """The model fitted without the holdout days."""
+        return self._once("fits", lambda: self._models(self.training_rows()))[(target, model)]
+
+    def refitted(self, target: str, model: str) -> HybridModel:
+        """The model fitted on all days before the cutoff, for the forecast beyond it."""
+        return self._once("refits", lambda: self._models(self.table()))[(target, model)]
 
     def trend_fits(self):
         """The ridge trend of each target on the training rows (the same fit
@@ -367,9 +340,7 @@ class ForecastRun:
                 err = F.col("label") - F.col("prediction")
                 return pred, float(pred.agg(F.sqrt(F.avg(err * err))).collect()[0][0])
 
-            workers = self.config.parallelism or self.spark.sparkContext.defaultParallelism
-            with ThreadPoolExecutor(max_workers=max(1, min(workers, len(cells)))) as pool:
-                results = dict(zip(cells, pool.map(score, cells)))
+            results = dict(zip(cells, concurrently(score, cells, self.spark, self.config.parallelism)))
             rows, oof = [], None
             for target in self.config.targets:
                 for model in MODELS:
@@ -428,7 +399,7 @@ class ForecastRun:
 
     # -- attribution --------------------------------------------------------
     def attribution(self) -> DataFrame:
-        """Mean absolute TreeSHAP value per feature of each fitted residual
+        """Mean absolute Shapley value per feature of each fitted residual
         tree model over a seeded sample of holdout days; top features ranked."""
         def build():
             names = self.feature_names()
@@ -437,9 +408,7 @@ class ForecastRun:
             parts = None
             for target in self.config.targets:
                 for model in MODELS:
-                    ensemble = export_trees(self.spark, self.fitted(target, model).trees,
-                                            f"{self.folder}/trees_{target}_{model}")
-                    part = shap_means(sample, names, ensemble, target, model)
+                    part = shap_means(sample, names, self.fitted(target, model).trees, target, model)
                     parts = part if parts is None else parts.unionByName(part)
             w = Window.partitionBy("target", "model").orderBy(F.desc("mean_abs_shap"),
                                                               F.asc("feature"))
@@ -467,14 +436,13 @@ class ForecastRun:
         return persist(feats.where(F.col(DATE) >= F.lit(start)), self.folder, name)
 
     def _recursive(self, history: DataFrame, day_feats: DataFrame, start: dt.date,
-                   end: dt.date, name: str) -> DataFrame:
+                   end: dt.date, name: str, fitted) -> DataFrame:
         """Day-by-day ensemble forecast of every series from ``start`` to
-        ``end``, each day's forecast feeding the next day's history."""
+        ``end`` with the models that ``fitted`` gives, each day's forecast
+        feeding the next day's history."""
         targets = list(self.config.targets)
         names = self.feature_names()
-        models = {(t, m): scorer(self.spark, self.fitted(t, m),
-                                 f"{self.folder}/trees_{t}_{m}", names)
-                  for t in targets for m in MODELS}
+        models = {(t, m): scorer(fitted(t, m), names) for t in targets for m in MODELS}
         weights = self.weight_map()
         day_cols = [c for c in names if c in day_feats.columns]
         horizon = day_feats.select(DATE, *day_cols)
@@ -489,7 +457,7 @@ class ForecastRun:
     def forecast(self) -> DataFrame:
         return self._once("forecast", lambda: self._recursive(
             self.series, self.horizon_features(), self.config.cutoff, self.config.horizon_end,
-            "forecast"))
+            "forecast", self.refitted))
 
     def holdout_recursion(self) -> DataFrame:
         """The holdout window forecast day by day as of its first day: the
@@ -501,7 +469,7 @@ class ForecastRun:
             history = self.series.where(F.col(DATE) < F.lit(start))
             feats = self._future_day_features(history, tables_as_of(self.tables, start),
                                               start, end, "holdout-day-features")
-            return self._recursive(history, feats, start, end, "holdout-recursion")
+            return self._recursive(history, feats, start, end, "holdout-recursion", self.fitted)
         return self._once("holdout_recursion", build)
 
     def recursive_validation_series(self) -> DataFrame:
@@ -536,7 +504,7 @@ def tables_as_of(tables: dict[str, DataFrame], day: dt.date) -> dict[str, DataFr
     return out
 
 
-def shap_means(sample: DataFrame, names: list[str], ensemble: Ensemble, target: str,
+def shap_means(sample: DataFrame, names: list[str], forest: Forest, target: str,
                model: str) -> DataFrame:
     """Mean |SHAP| per feature over ``sample``, computed per partition on the
     executors (the tree arrays travel with the function) and averaged by a
@@ -546,17 +514,14 @@ def shap_means(sample: DataFrame, names: list[str], ensemble: Ensemble, target:
     def attribute(batches):
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=float)
-            totals = np.zeros(n)
-            for row in x:
-                totals += np.abs(ensemble_shap(ensemble, row))
+            totals = np.abs(forest.shapley(x)).sum(axis=0)
             yield pd.DataFrame({"feature": names, "abs_sum": totals,
                                 "rows": np.full(n, len(x), dtype=np.int64)})
 
     partial = sample.mapInPandas(attribute, "feature string, abs_sum double, rows long")
     means = partial.groupBy("feature").agg((F.sum("abs_sum") / F.sum("rows")).alias("mean_abs_shap"))
-    base = float(sum(w * expected_value(t) for w, t in zip(ensemble.weights, ensemble.trees)))
     return means.select(F.lit(target).alias("target"), F.lit(model).alias("model"),
-                        "feature", "mean_abs_shap", F.lit(base).alias("expected_value"))
+                        "feature", "mean_abs_shap", F.lit(forest.expected()).alias("expected_value"))
 
 
 def series_indicator(name: object) -> str:
@@ -571,19 +536,19 @@ class RowScorer:
     trend_index: np.ndarray
     trend_coef: np.ndarray
     intercept: float
-    trees: Ensemble
+    trees: Forest
     residual_clip: float
 
     def predict(self, x: np.ndarray) -> float:
         trend = self.intercept + float(np.dot(self.trend_coef, x[self.trend_index]))
-        tree = self.trees.predict(x)
+        tree = float(self.trees.predict(x[None])[0])
         return trend + min(max(tree, -self.residual_clip), self.residual_clip)
 
 
-def scorer(spark: SparkSession, model: HybridModel, folder: str, names: list[str]) -> RowScorer:
+def scorer(model: HybridModel, names: list[str]) -> RowScorer:
     index = np.array([names.index(c) for c in model.trend.columns], dtype=np.int64)
     return RowScorer(index, model.trend.coefficients, model.trend.intercept,
-                     export_trees(spark, model.trees, folder), model.residual_clip)
+                     model.trees, model.residual_clip)
 
 
 def ensemble_predictor(targets: list[str], names: list[str],
@@ -619,7 +584,7 @@ _RUNS_LOCK = threading.Lock()
 def company_run(spark: SparkSession, folder: str,
                 config: ForecastConfig | None = None) -> ForecastRun:
     """The company-wide run over ``folder``, shared by the queries of a session."""
-    config = config or ForecastConfig.compact()
+    config = config or ForecastConfig()
     key = (spark.sparkContext.applicationId, folder, config, "company")
     with _RUNS_LOCK:
         if key not in _RUNS:
@@ -642,11 +607,10 @@ def segment_run(spark: SparkSession, folder: str,
     """A pooled many-series run: one model over every segment's daily revenue,
     each segment forecast from its own history.
 
-    The pooled table grows with the number of series, so the tree settings
-    are not searched again: the leaf-limited and depth-limited presets form
-    the ensemble, weighted by cross-validation as in the company run.
+    It has fixed tree settings, whatever its size: the leaf-limited and the
+    depth-limited preset form the ensemble, weighted by cross-validation.
     """
-    config = config or ForecastConfig.compact(targets=("revenue",), tune=False)
+    config = config or ForecastConfig(targets=("revenue",), tune=False)
     key = (spark.sparkContext.applicationId, folder, config, "segment")
     with _RUNS_LOCK:
         if key not in _RUNS:
@@ -690,15 +654,15 @@ def fit_boosted_trees_job(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees with the tuned settings on each log target: their
     settings, rounds and training error."""
     run = company_run(spark, folder)
+    train = run.training_rows()
     rows = []
     for target in run.config.targets:
         settings = run.tuned(target)
-        model = tree_regressor(settings, "features", label_col(target),
-                               max_rounds=run.config.max_rounds,
-                               seed=run.config.seed).fit(run.training_rows())
-        losses = model.evaluateEachIteration(run.training_rows(), "squared")
-        rows.append((target, json.dumps(settings.as_dict()), int(model.getNumTrees),
-                     float(math.sqrt(losses[-1])), int(model.totalNumNodes)))
+        forest, _ = fit_forest(train, label_col(target), settings, DATE, seed=run.config.seed)
+        err = F.col(label_col(target)) - forest_prediction(train, forest)
+        rows.append((target, json.dumps(asdict(settings)), len(forest.trees),
+                     train.agg(F.sqrt(F.avg(err * err))).first()[0],
+                     sum(len(tree.feature) for tree in forest.trees)))
     return spark.createDataFrame(rows, "target string, settings string, rounds int, "
                                        "train_log_rmse double, total_nodes int")
 
@@ -715,7 +679,7 @@ def hybrid_trend_tree_model_job(spark: SparkSession, folder: str) -> DataFrame:
             for part in (run.training_rows(), run.holdout_rows()):
                 err = F.col(label) - F.greatest(F.col("prediction"), F.lit(0.0))
                 scores.append(fitted.transform(part).agg(F.sqrt(F.avg(err * err))).collect()[0][0])
-            rows.append((target, model, json.dumps(run.estimator(target, model).settings.as_dict()),
+            rows.append((target, model, json.dumps(asdict(run.estimator(target, model).settings)),
                          float(scores[0]), float(scores[1])))
     return spark.createDataFrame(rows, "target string, model string, settings string, "
                                        "train_log_rmse double, holdout_log_rmse double")
@@ -737,7 +701,7 @@ def forecast_model_training_job(spark: SparkSession, folder: str) -> DataFrame:
     run = company_run(spark, folder)
     run.write_best_settings()
     settings = spark.createDataFrame(
-        [(t, m, json.dumps(run.estimator(t, m).settings.as_dict()))
+        [(t, m, json.dumps(asdict(run.estimator(t, m).settings)))
          for t in run.config.targets for m in MODELS], "target string, model string, settings string")
     for t in run.config.targets:
         for m in MODELS:

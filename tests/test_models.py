@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import tempfile
 
 import numpy as np
 import pandas as pd
@@ -64,13 +63,12 @@ def test_search_shape_and_seed(spark):
     rows = totals.select("sale_date", "revenue").withColumn("x", totals.revenue * 0 + 1.0)
     table = fc.model_table(rows.withColumn("lag", rows.revenue), ["revenue"],
                            same_day=["x"])[0]
-    config = fc.ForecastConfig.compact(targets=("revenue",), trials=3, max_rounds=2)
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = fc.search_trees(table, "revenue", config, folder)
-    again = fc.search_trees(table, "revenue", config, folder)
+    config = fc.ForecastConfig(targets=("revenue",), trials=3)
+    first = fc.search_trees(table, "revenue", config)
+    again = fc.search_trees(table.repartition(5), "revenue", config)
     assert len(first) == 3 and first["is_best"].sum() == 1
     assert first["log_rmse"].min() == first.loc[first["is_best"], "log_rmse"].iloc[0]
-    assert first.drop(columns="log_rmse").equals(again.drop(columns="log_rmse"))
+    assert first.equals(again)
     assert first["n_trees"].between(400, 2000).all()
     assert first["learning_rate"].between(0.005, 0.1).all()
 
@@ -82,10 +80,9 @@ def test_hybrid_beats_trend_alone(spark):
     # A made-up series: linear trend plus a weekly pattern the trend columns cannot see.
     dow = (t % 7)
     y = 5 + 0.002 * t + np.where(dow >= 5, 0.8, 0.0) + rng.normal(size=n) * 0.05
-    pdf = pd.DataFrame({"trend_days": t, "dow": dow, "y": y})
+    pdf = pd.DataFrame({"day": pd.date_range("2020-01-01", periods=n).date, "trend_days": t, "dow": dow, "y": y})
     df = assemble(spark.createDataFrame(pdf), ["trend_days", "dow"], "features")
-    model = HybridRegressor(["trend_days"], "features", "y", PRESET_B, alpha=1.0,
-                            max_rounds=10).fit(df)
+    model = HybridRegressor(["trend_days"], "features", "y", PRESET_B, "day", alpha=1.0).fit(df)
     scored = model.transform(df).toPandas()
     trend_only = trend_prediction(df, model.trend, "p").toPandas()["p"]
     hybrid_rmse = np.sqrt(np.mean((scored["prediction"] - y) ** 2))
@@ -124,7 +121,7 @@ def test_tables_as_of_keeps_only_what_was_known(spark):
 
 
 def test_holdout_recursion_covers_the_window(spark):
-    config = fc.ForecastConfig.compact(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20)
     run = fc.company_run(spark, data_dir("sf0.001"), config)
     series = run.recursive_validation_series().toPandas()
     actual_days = run.series.where(run.holdout()).select("sale_date").distinct().count()
@@ -137,7 +134,7 @@ def test_holdout_recursion_covers_the_window(spark):
 
 
 def test_attribution_ranks_top_features(spark):
-    config = fc.ForecastConfig.compact(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20)
     run = fc.company_run(spark, data_dir("sf0.001"), config)
     top = run.attribution().toPandas()
     assert set(zip(top["target"], top["model"])) == {(t, m) for t in fc.TARGETS
@@ -151,10 +148,10 @@ def test_attribution_ranks_top_features(spark):
 
 
 def test_concurrent_cross_validation_matches_sequential(spark):
-    base = dict(trials=2, folds=2, max_rounds=2, attribution_rows=20)
+    base = dict(trials=2, folds=2, attribution_rows=20)
     folder = data_dir("sf0.001")
-    together = fc.company_run(spark, folder, fc.ForecastConfig.compact(**base))
-    alone = fc.company_run(spark, folder, fc.ForecastConfig.compact(parallelism=1, **base))
+    together = fc.company_run(spark, folder, fc.ForecastConfig(**base))
+    alone = fc.company_run(spark, folder, fc.ForecastConfig(parallelism=1, **base))
     key = ["target", "model", "fold"]
     a = together.cross_validation().toPandas().sort_values(key, na_position="last")
     b = alone.cross_validation().toPandas().sort_values(key, na_position="last")
