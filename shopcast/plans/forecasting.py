@@ -102,6 +102,7 @@ class ForecastConfig:
     attribution_rows: int = 300
     top_features: int = 25
     space: SearchSpace = SearchSpace()
+    presets: tuple[TreeSettings, TreeSettings] = (PRESET_A, PRESET_B)
     tune: bool = True
 
 
@@ -266,9 +267,9 @@ class ForecastRun:
     # -- models -------------------------------------------------------------
     def estimator(self, target: str, model: str) -> HybridRegressor:
         if model == "hybrid_a":
-            settings = self.tuned(target) if self.config.tune else PRESET_A
+            settings = self.tuned(target) if self.config.tune else self.config.presets[0]
         else:
-            settings = PRESET_B
+            settings = self.config.presets[1]
         return HybridRegressor(TREND_COLUMNS, "features", label_col(target), settings, DATE,
                                self.config.alpha, self.config.residual_clip, self.config.seed)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shopcast.operators.boosting import TreeSettings
 from shopcast.operators.history import next_row_history
 from shopcast.operators.models import (PRESET_B, HybridRegressor, assemble, fit_trend,
                                        trend_prediction)
@@ -17,6 +18,9 @@ from shopcast.plans.features import daily_spine, target_history
 from shopcast.sources.tables import read_table
 from tests.conftest import data_dir
 
+# Few trees: these tests look at what a run returns, not at how good its forecasts are.
+SMALL = {"space": fc.SearchSpace(n_trees=(5, 9)), "presets": (TreeSettings(8, 0.1), TreeSettings(8, 0.2))}
+
 
 def _closed_form_ridge(x: np.ndarray, y: np.ndarray, alpha: float):
     mean, std = x.mean(axis=0), x.std(axis=0)
@@ -121,7 +125,7 @@ def test_tables_as_of_keeps_only_what_was_known(spark):
 
 
 def test_holdout_recursion_covers_the_window(spark):
-    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20)
+    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20, **SMALL)
     run = fc.company_run(spark, data_dir("sf0.001"), config)
     series = run.recursive_validation_series().toPandas()
     actual_days = run.series.where(run.holdout()).select("sale_date").distinct().count()
@@ -134,7 +138,7 @@ def test_holdout_recursion_covers_the_window(spark):
 
 
 def test_attribution_ranks_top_features(spark):
-    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20)
+    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20, **SMALL)
     run = fc.company_run(spark, data_dir("sf0.001"), config)
     top = run.attribution().toPandas()
     assert set(zip(top["target"], top["model"])) == {(t, m) for t in fc.TARGETS
@@ -148,7 +152,7 @@ def test_attribution_ranks_top_features(spark):
 
 
 def test_concurrent_cross_validation_matches_sequential(spark):
-    base = dict(trials=2, folds=2, attribution_rows=20)
+    base = dict(trials=2, folds=2, attribution_rows=20, **SMALL)
     folder = data_dir("sf0.001")
     together = fc.company_run(spark, folder, fc.ForecastConfig(**base))
     alone = fc.company_run(spark, folder, fc.ForecastConfig(parallelism=1, **base))
