@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,41 +17,65 @@ from shopcast.llm.common import saved, table, text_slices
 SEGMENTS, SEGMENT_BITS = 1 << 10, 1 << 18
 #: Most frequent words whose exact counts are broadcast beside the filter, at most.
 FREQUENT = 1 << 18
-#: Words whose keys a worker remembers.
-REMEMBERED = 1 << 18
 #: Weight of the counts after the previous word; the rest goes to the word's own count.
 TRUST = 0.15
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordKeys(dict):
-    """64-bit keys of words, computed once. The empty word stands for the end of a text."""
-
-    def __missing__(self, word: bytes) -> int:
-        key = self[word] = xxhash.xxh3_64_intdigest(word)
-        return key
-
-
 def scrambled(keys: np.ndarray, salt: int) -> np.ndarray:
     keys = (keys ^ (keys >> np.uint64(31)) ^ np.uint64(salt)) * MIX[0]
     keys = (keys ^ (keys >> np.uint64(29))) * MIX[1]
     return keys ^ (keys >> np.uint64(32))
 
 
-def token_keys(texts: list[bytes], known: WordKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: A word's key is the sum of code(byte) * BASE ** position, modulo 2 ** 64, moved to position 0.
+#: White space has code 0 and A-Z have the codes of a-z.
+BASE, STEP = 0xD1342543DE82EF95, 1 << 18
+CODES = scrambled(np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8).astype(np.uint64), 1) | np.uint64(1)
+CODES[list(b" \t\n\v\f\r")] = 0
+POWERS = np.multiply.accumulate(np.full(STEP, BASE, dtype=np.uint64))
+INVERSES = np.multiply.accumulate(np.full(STEP, pow(BASE, -1, 1 << 64), dtype=np.uint64))
+#: Stands for the end of a text; UTF-8 has no such byte.
+END = b" \xff "
+
+
+def word_keys(data: bytes) -> np.ndarray:
+    """64-bit keys of the words in ``data``, computed for all bytes of a step at once."""
+    found, open_, shift = [], False, 0  # whether the last word goes on; steps since it began
+    for at in range(0, len(data), STEP):
+        codes = CODES[np.frombuffer(data, dtype=np.uint8, count=min(STEP, len(data) - at), offset=at)]
+        inside = codes != 0
+        starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        codes *= POWERS[:len(codes)]
+        if inside[0]:
+            starts = np.concatenate(([0], starts))
+        if not len(starts):
+            open_ = False
+            continue
+        sums = np.add.reduceat(codes, starts)
+        own = sums * INVERSES[starts]
+        if inside[0] and open_:  # the rest of a word that began in an earlier step
+            shift += 1
+            jump = pow(BASE, STEP * shift, 1 << 64)
+            found[-1][-1:] += sums[:1] * first * np.uint64(jump)
+            own = own[1:]
+        if len(own):
+            found.append(own)
+            first, shift = INVERSES[starts[-1]], 0
+        open_ = bool(inside[-1])
+    return scrambled(np.concatenate(found), 2) if found else np.empty(0, dtype=np.uint64)
+
+
+END_KEY = word_keys(END)[0]
+
+
+def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(keys, keys of pairs with the token before, tokens in each text), the ends included."""
-    if len(known) > REMEMBERED:
-        known.clear()
-    tokens, lengths = [], []
-    for text in texts:
-        words = text.lower().split()
-        words.append(b"")
-        tokens += words
-        lengths.append(len(words))
-    keys = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-    lengths = np.array(lengths, dtype=np.int64)
+    keys = word_keys(END.join([*(t.replace(b"\xff", b"?") for t in texts), b""]))
+    ends = np.flatnonzero(keys == END_KEY)
+    lengths = np.diff(ends, prepend=-1)
     before = np.roll(keys, 1)
-    before[np.cumsum(lengths) - lengths] = 0
+    before[ends - lengths + 1] = 0
     return keys, scrambled(before, 1) + keys * MIX[1], lengths
 
 
@@ -62,10 +85,9 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Pairs that occur once are left out; they say nothing beyond their words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordKeys()
         for batch in batches:
             for _, texts in text_slices(batch, text_col):
-                keys, pairs, _ = token_keys(texts, known)
+                keys, pairs, _ = token_keys(texts)
                 for words, own in ((1, keys), (2, pairs)):
                     own, n = np.unique(own, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
@@ -83,25 +105,26 @@ class CountFilter:
     An n-gram seen n times is entered at each level from ``lowest`` to floor(log2(n)), so
     probing level after level until one is missing gives its count to a factor of two.
     """
-    bits: np.ndarray
+    blocks: np.ndarray
     lowest: int
-    probes: int
 
     @staticmethod
-    def places(keys: np.ndarray, level: int, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        """(byte in the segment, bit) of each key."""
-        place = scrambled(keys, 64 * (level + 1) + probe) % np.uint64(SEGMENT_BITS)
-        return place >> np.uint64(3), np.left_shift(1, place & np.uint64(7)).astype(np.uint8)
+    def places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """(block in the segment, four of its bits) of each key. A block is a 64-bit number,
+        so that a membership probe reads memory once."""
+        hashes, bits = scrambled(keys, level + 1), np.zeros(len(keys), dtype=np.uint64)
+        for shift in (40, 46, 52, 58):
+            bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
+        return hashes % np.uint64(SEGMENT_BITS // 64), bits
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen; 0 if it isn't in the filter."""
         found = np.zeros(len(keys))
         left, level = np.arange(len(keys)), self.lowest
-        segments = (keys >> np.uint64(54)) * np.uint64(SEGMENT_BITS // 8)
+        segments = (keys >> np.uint64(54)) * np.uint64(SEGMENT_BITS // 64)
         while len(left):
-            for probe in range(self.probes):
-                byte, bit = self.places(keys[left], level, probe)
-                left = left[(self.bits[segments[left] + byte] & bit) > 0]
+            block, bits = self.places(keys[left], level)
+            left = left[(self.blocks[segments[left] + block] & bits) == bits]
             found[left] = 1.4 * 2 ** level if level else 1  # the mean count of a level's n-grams
             level += 1
         return found
@@ -121,24 +144,21 @@ def build_filter(counts: DataFrame, levels: pd.DataFrame) -> CountFilter:
 
     while entries(lowest) * 8 > SEGMENTS * SEGMENT_BITS:
         lowest += 1
-    probes = int(np.clip(round(0.69 * SEGMENTS * SEGMENT_BITS / max(1, entries(lowest))), 1, 6))
 
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SEGMENT_BITS // 8, dtype=np.uint8)
+        blocks = np.zeros(SEGMENT_BITS // 64, dtype=np.uint64)
         keys, top = rows["key"].to_numpy(dtype=np.int64).view(np.uint64), rows["level"].to_numpy()
         for level in range(lowest, int(top.max()) + 1):
-            for probe in range(probes):
-                byte, bit = CountFilter.places(keys[top >= level], level, probe)
-                np.bitwise_or.at(bits, byte, bit)
-        return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "bits": [bits.tobytes()]})
+            np.bitwise_or.at(blocks, *CountFilter.places(keys[top >= level], level))
+        return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "blocks": [blocks.tobytes()]})
 
     parts = counts.where(F.col("level") >= lowest).select(
         F.shiftrightunsigned("key", 54).cast("int").alias("segment"), "key", "level").groupBy("segment").applyInPandas(
-        segment, "segment int, bits binary").toPandas()
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), dtype=np.uint8)
-    for number, part in zip(parts["segment"], parts["bits"]):
-        bits[number] = np.frombuffer(part, dtype=np.uint8)
-    return CountFilter(bits.reshape(-1), lowest, probes)
+        segment, "segment int, blocks binary").toPandas()
+    blocks = np.zeros((SEGMENTS, SEGMENT_BITS // 64), dtype=np.uint64)
+    for number, part in zip(parts["segment"], parts["blocks"]):
+        blocks[number] = np.frombuffer(part, dtype=np.uint64)
+    return CountFilter(blocks.reshape(-1), lowest)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,10 +194,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     size = max(1, total + distinct + 1) if total else 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (common, common_n, rest) = WordKeys(), shared.value
+        common, common_n, rest = shared.value
         for batch in batches:
             for start, texts in text_slices(batch, "text", 1 << 20):
-                keys, pairs, lengths = token_keys(texts, known)
+                keys, pairs, lengths = token_keys(texts)
                 firsts = np.cumsum(lengths) - lengths
                 at = np.searchsorted(common, keys)
                 at[at == len(common)] = 0
@@ -186,7 +206,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 own = exact.copy()
                 own[~found] = rest.counts(keys[~found])
                 before = np.roll(own, 1)
-                before[firsts] = len(texts) if not total else common_n[np.searchsorted(common, known[b""])]
+                before[firsts] = len(texts) if not total else common_n[np.searchsorted(common, END_KEY)]
                 after = np.minimum(rest.counts(pairs), before)
                 alone = (own + 1) / size
                 chance = np.where(before > 0, TRUST * after / np.maximum(before, 1) + (1 - TRUST) * alone, alone)
