@@ -70,23 +70,18 @@ def row_gaps(df: DataFrame, key: str, date: str, keep: Sequence[str],
 
     Rows sharing a (key, date) get one positive gap and zeros for the rest;
     the positive gap goes to the row with the smallest ``tiebreak`` value.
-    Each row gets a unique id from its position in the scan; the one chosen
-    row per (key, date) is found by aggregation and joined back on that id,
-    which is evenly spread, so no hot key reaches a single task.
+    Rows are numbered within their (key, date) and joined with the key's dates
+    on that pair, so a hot key is spread over its days. Rows without a key
+    count as one key.
     """
     extra = [c for c in (key, date, tiebreak) if c and c not in keep]
-    rows = (df.where(F.col(date).isNotNull())
-            .select(*keep, *extra)
-            .withColumn("_row_uid", F.monotonically_increasing_id()))
-    rank_key = (F.struct(F.col(tiebreak), F.col("_row_uid")) if tiebreak
-                else F.struct(F.col("_row_uid")))
-    first_rows = (rows.groupBy(key, date)
-                  .agg(F.min(rank_key)["_row_uid"].alias("_row_uid")))
-    w = Window.partitionBy(key).orderBy(date)
-    first_rows = first_rows.select(
-        "_row_uid",
-        F.datediff(F.col(date), F.lag(date).over(w)).alias("_first_gap"),
-        F.lit(True).alias("_is_first"))
-    joined = rows.join(first_rows, "_row_uid", "left")
-    gap = F.when(F.col("_is_first"), F.col("_first_gap")).otherwise(F.lit(0))
-    return joined.select(*keep, gap.cast("int").alias("gap_days"))
+    rows = df.where(F.col(date).isNotNull()).select(
+        *keep, *extra, F.col(key).isNull().alias("_no_key"),
+        F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)).alias("_key"))
+    day = ["_key", "_no_key", date]
+    numbered = rows.withColumn("_number", F.row_number().over(
+        Window.partitionBy(*day).orderBy(tiebreak or date)))
+    previous = F.lag(date).over(Window.partitionBy("_key", "_no_key").orderBy(date))
+    dates = rows.select(*day).distinct().withColumn("_gap", F.datediff(F.col(date), previous))
+    gap = F.when(F.col("_number") == 1, F.col("_gap")).otherwise(F.lit(0))
+    return numbered.join(dates, day).select(*keep, gap.cast("int").alias("gap_days"))

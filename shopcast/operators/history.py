@@ -2,7 +2,7 @@
 
 The recursive forecast appends one value per day and needs that day's lags,
 rolling statistics and exponential means. This computes them from the
-series' tail with the same definitions as the Spark window version in
+series with the same definitions as the Spark window version in
 ``shopcast.plans.features.target_history`` (offsets count rows; rolling
 windows and exponential means look at earlier rows only).
 """
@@ -13,17 +13,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from shopcast.operators.series import EWM_LOOKBACK
-
 LAGS = (1, 7, 14, 28, 30, 91, 365)
 LOG_LAGS = (1, 7, 28, 91, 365)
 ROLL_WINDOWS = (7, 14, 30, 91)
 YEAR_ROWS = 366
 RATIO_EPS = 1e-9
 
-# Rows of history the next row's features can depend on.
-TAIL_ROWS = max(max(EWM_LOOKBACK.values()), YEAR_ROWS)
-
 
 def _log1p(x: np.ndarray) -> np.ndarray:
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -44,22 +39,20 @@ def _std(window: np.ndarray) -> float:
     return float(w.std(ddof=1)) if len(w) >= 2 else 0.0
 
 
-def ewm_last(x: np.ndarray, span: int, lookback: int | None = None) -> float:
-    """Exponential mean over the last ``lookback`` values, seeded with the first."""
+def ewm_last(x: np.ndarray, span: int) -> float:
+    """Exponential mean of all values, seeded with the first."""
     alpha = 2.0 / (span + 1.0)
-    lookback = lookback or EWM_LOOKBACK.get(span) or max(128, 20 * span)
-    tail = x[-lookback:]
-    if len(tail) and not np.isnan(tail).any():
-        # Without gaps the recursion is a fixed weighting of the tail: the
+    if len(x) and not np.isnan(x).any():
+        # Without gaps the recursion is a fixed weighting of the values: the
         # first value keeps (1 - a)^(k - 1), value j gets a (1 - a)^(k - 1 - j).
-        k = len(tail)
+        k = len(x)
         powers = (1.0 - alpha) ** np.arange(k - 1, -1, -1, dtype=float)
         weights = alpha * powers
         weights[0] = powers[0]
-        return float(np.dot(weights, tail))
+        return float(np.dot(weights, x))
     e = float("nan")
     last = None
-    for i, v in enumerate(tail):
+    for i, v in enumerate(x):
         if np.isnan(v):
             continue
         if last is None:

@@ -75,11 +75,3 @@ def blend(predictions: DataFrame, weights: DataFrame, keys: Sequence[str],
     joined = predictions.join(F.broadcast(w), [*by, model])
     s = F.sum(F.col("weight") * log_target(F.col(prediction)))
     return joined.groupBy(*keys, *by).agg(unlog_target(s).alias(out))
-
-
-def long_targets(df: DataFrame, keep: Sequence[str], targets: dict[str, str],
-                 name: str = "target", value: str = "value") -> DataFrame:
-    """Wide target columns to rows: ``targets`` maps the label to its column."""
-    parts = F.array(*[F.struct(F.lit(label).alias(name), F.col(col).cast("double").alias(value))
-                      for label, col in targets.items()])
-    return df.select(*keep, F.explode(parts).alias("_t")).select(*keep, f"_t.{name}", f"_t.{value}")

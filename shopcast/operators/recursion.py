@@ -1,10 +1,9 @@
 """Day-by-day recursive forecasting, one independent group per series.
 
 Each forecast day depends on the previous ones, so a series is inherently
-sequential; parallelism is across series. Only the tail of each series'
-history that any predictor can look at (``tail_rows``) enters the group, so
-a group holds at most ``tail_rows`` history rows plus the horizon, however
-long the history is. Everything a predictor needs besides the targets (for
+sequential; parallelism is across series. A group holds one row for each day
+of the series and of the horizon; a predictor that looks at the last few days
+only can be given just those (``tail_rows``). Everything a predictor needs besides the targets (for
 example calendar or side-table features) arrives precomputed on the horizon
 rows, built by Spark in one plan.
 """
@@ -43,14 +42,17 @@ def horizon_days(history: DataFrame, keys: Sequence[str], date: str,
 
 def recursive_forecast(history: DataFrame, horizon: DataFrame, predictor: Predictor,
                        targets: Sequence[str], date: str, keys: Sequence[str] = (),
-                       tail_rows: int = 7) -> DataFrame:
+                       tail_rows: int | None = None) -> DataFrame:
     """Forecast each horizon row in date order, appending every unrounded
     forecast to its series' history before the next day.
 
     ``history`` has keys, date and targets; ``horizon`` has keys, date and any
-    columns the predictor reads. Returns keys, date and one column per target.
+    columns the predictor reads. The predictor sees the last ``tail_rows`` rows of
+    history, or all of it. Returns keys, date and one column per target.
     """
-    tail = history_tail(history.select(*keys, date, *targets), date, keys, tail_rows)
+    tail = history.select(*keys, date, *targets)
+    if tail_rows:
+        tail = history_tail(tail, date, keys, tail_rows)
     extra = [c for c in horizon.columns if c not in (*keys, date, *targets)]
     hist_rows = tail.select(*keys, date, *[F.col(t).cast("double").alias(t) for t in targets],
                             *[F.lit(None).cast(horizon.schema[c].dataType).alias(c) for c in extra],

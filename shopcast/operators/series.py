@@ -17,11 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows an exponential mean looks back. Older rows carry a weight of at most
-# (1 - alpha) ** lookback, below 1e-15 for these spans (alpha = 2 / (span + 1)).
-EWM_LOOKBACK = {7: 128, 30: 512}
-
-
 def series_window(keys: Sequence[str], date: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(date)
 
@@ -60,37 +55,6 @@ def trailing_sum(x: Column, n: int, w: WindowSpec) -> Column:
     return F.sum(x).over(trailing_rows(w, n))
 
 
-def ewm_previous(x: Column, span: int, w: WindowSpec, position: Column,
-                 lookback: int | None = None) -> Column:
-    """Exponential mean of the rows before the current one.
-
-    e starts at the first value, then e = (1 - a) * e + a * x with
-    a = 2 / (span + 1). When NULLs leave a gap of g rows since the last value,
-    the update is ((1 - a) ** g * e + a * x) / ((1 - a) ** g + a). NULL when no
-    earlier value exists. ``position`` numbers the rows of the series in order.
-
-    The fold runs over the last ``lookback`` rows, collected inside the
-    window frame, so it stays a JVM expression with no Python round trip.
-    """
-    alpha = 2.0 / (span + 1.0)
-    lookback = lookback or EWM_LOOKBACK.get(span) or max(128, 20 * span)
-    items = F.array_sort(F.collect_list(F.struct(position.cast("long").alias("p"),
-                                                 x.cast("double").alias("x")))
-                         .over(w.rowsBetween(-lookback, -1)))
-    start = F.struct(F.lit(None).cast("double").alias("e"), F.lit(None).cast("long").alias("p"))
-
-    def step(acc: Column, item: Column) -> Column:
-        decay = F.pow(F.lit(1.0 - alpha), (item["p"] - acc["p"]).cast("double"))
-        updated = (decay * acc["e"] + F.lit(alpha) * item["x"]) / (decay + F.lit(alpha))
-        e = (F.when(item["x"].isNull(), acc["e"])
-             .when(acc["e"].isNull(), item["x"])
-             .otherwise(updated))
-        p = F.when(item["x"].isNull(), acc["p"]).otherwise(item["p"])
-        return F.struct(e.alias("e"), p.alias("p"))
-
-    return F.aggregate(items, start, step, lambda acc: acc["e"])
-
-
 def forward_fill(x: Column, w: WindowSpec) -> Column:
     """Last non-NULL value up to and including the current row."""
     return F.last(x, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding,
@@ -109,8 +73,9 @@ def exponential_means(df: DataFrame, specs: Sequence[tuple[str, str, int, bool]]
     ``specs`` lists (output, input column, span, on_log1p). The recursion
     e = (1 - a) * e + a * x is inherently sequential, so each series is one
     pandas group (a series holds at most one row per day) and runs in O(rows)
-    with no look-back cap; series are spread over tasks by their keys. NULL
-    inputs follow the same gap rule as :func:`ewm_previous`.
+    over the whole history; series are spread over tasks by their keys. When NULLs
+    leave a gap of g rows since the last value, the update is
+    ((1 - a) ** g * e + a * x) / ((1 - a) ** g + a).
     """
     fields = [df.schema[k] for k in keys] + [T.StructField(date, T.DateType())]
     fields += [T.StructField(out, T.DoubleType()) for out, _, _, _ in specs]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import calendar_columns
 from shopcast.functions.holidays import holiday_calendar, holiday_flags
+from shopcast.operators.history import LAGS, LOG_LAGS, RATIO_EPS, ROLL_WINDOWS, YEAR_ROWS
 from shopcast.operators.series import (exponential_means, forward_fill, lag, log1p_target,
                                        rolling_mean, rolling_std, series_window,
                                        trailing_mean, trailing_sum)
@@ -26,11 +27,6 @@ from shopcast.sources.tables import load_tables, read_table
 
 DATE = "sale_date"
 TARGETS = ("revenue", "cogs")
-LAGS = (1, 7, 14, 28, 30, 91, 365)
-LOG_LAGS = (1, 7, 28, 91, 365)
-ROLL_WINDOWS = (7, 14, 30, 91)
-YEAR_ROWS = 366
-RATIO_EPS = 1e-9
 
 # Traffic sources of the shop, in report order; spaces become "_" in names.
 TRAFFIC_SOURCES = ("organic_search", "paid search", "direct", "social_media",

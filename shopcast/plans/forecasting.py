@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.operators.boosting import Forest, TreeSettings, fit_forest, forest_prediction
-from shopcast.operators.history import TAIL_ROWS, next_row_history
+from shopcast.operators.history import next_row_history
 from shopcast.operators.metrics import log_target, regression_metrics
 from shopcast.operators.models import (PRESET_A, PRESET_B, TREND_COLUMNS, HybridModel,
                                        HybridRegressor, assemble, fit_trend,
@@ -44,7 +44,7 @@ from shopcast.operators.splits import (FORECAST_CUTOFF, HOLDOUT_END, HOLDOUT_STA
 from shopcast.plans.features import (SIDE_TABLES, build_features, daily_line_revenue_by_segment,
                                      day_features, feature_columns)
 from shopcast.session import job_folder
-from shopcast.sources.tables import load_tables, write_forecast, write_report
+from shopcast.sources.tables import files_version, load_tables, write_forecast, write_report
 
 DATE = "sale_date"
 TARGETS = ("revenue", "cogs")
@@ -452,7 +452,7 @@ class ForecastRun:
         key_dummies = [c for c in names if c.startswith("series_")]
         predictor = ensemble_predictor(targets, names, models, weights, key_dummies, self.keys)
         out = recursive_forecast(history.select(*self.keys, DATE, *targets), horizon,
-                                 predictor, targets, DATE, self.keys, tail_rows=TAIL_ROWS)
+                                 predictor, targets, DATE, self.keys)
         return persist(out, self.folder, name)
 
     def forecast(self) -> DataFrame:
@@ -584,12 +584,14 @@ _RUNS_LOCK = threading.Lock()
 
 def company_run(spark: SparkSession, folder: str,
                 config: ForecastConfig | None = None) -> ForecastRun:
-    """The company-wide run over ``folder``, shared by the queries of a session."""
+    """The company-wide run over ``folder``, shared by the queries of a session
+    until the tables change."""
     config = config or ForecastConfig()
-    key = (spark.sparkContext.applicationId, folder, config, "company")
+    names = ["daily_totals", *SIDE_TABLES]
+    key = (spark.sparkContext.applicationId, files_version(spark, folder, names), config, "company")
     with _RUNS_LOCK:
         if key not in _RUNS:
-            tables = load_tables(spark, folder, ["daily_totals", *SIDE_TABLES])
+            tables = load_tables(spark, folder, names)
             _RUNS[key] = ForecastRun(spark, tables["daily_totals"], tables, config)
         return _RUNS[key]
 
@@ -612,7 +614,8 @@ def segment_run(spark: SparkSession, folder: str,
     depth-limited preset form the ensemble, weighted by cross-validation.
     """
     config = config or ForecastConfig(targets=("revenue",), tune=False)
-    key = (spark.sparkContext.applicationId, folder, config, "segment")
+    names = [*SIDE_TABLES, "order_lines", "shop_orders", "products"]
+    key = (spark.sparkContext.applicationId, files_version(spark, folder, names), config, "segment")
     with _RUNS_LOCK:
         if key not in _RUNS:
             tables = load_tables(spark, folder, SIDE_TABLES)

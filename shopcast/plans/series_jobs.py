@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopcast.operators.metrics import (blend, ensemble_weights, log_rmse, long_targets,
+from shopcast.operators.metrics import (blend, ensemble_weights, log_rmse,
                                         regression_metrics)
 from shopcast.operators.recursion import horizon_days, mean_of_last, recursive_forecast
 from shopcast.operators.splits import (FORECAST_CUTOFF, dense_spine, expanding_folds,
@@ -126,8 +126,3 @@ def series_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 def attribution_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     held = _totals(spark, folder).where(holdout_mask(DATE)).select(DATE)
     return seeded_sample(held, ATTRIBUTION_ROWS, SEED, [DATE])
-
-
-def long_totals(totals: DataFrame) -> DataFrame:
-    """Daily totals as (sale_date, target, value) rows."""
-    return long_targets(totals, [DATE], TARGETS)

@@ -55,10 +55,4 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_totals": _struct(("sale_date", _DT), ("revenue", _D), ("cogs", _D)),
 }
 
-# Columns each table declares as dates; CSV readers parse these as yyyy-MM-dd.
-DATE_COLUMNS: dict[str, list[str]] = {
-    name: [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
-    for name, schema in SCHEMAS.items()
-}
-
 SHOP_TABLES: tuple[str, ...] = tuple(SCHEMAS)

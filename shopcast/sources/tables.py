@@ -7,7 +7,7 @@ CSV exports are read with the same declared schema and parsed dates.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,17 @@ def load_csv_folder(spark: SparkSession, folder: str,
     return tables
 
 
+def files_version(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[str, str]:
+    """The folder and a digest of the names, sizes and times of the tables' files.
+
+    It changes when a table is written anew; no file is opened.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{folder.rstrip('/')}/{name}.parquet" for name in names]))
+    digest = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))
+    return folder, str(files.agg(digest).first()[0])
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header; NULL becomes an empty field."""
     (df.write.mode("overwrite").option("header", True)

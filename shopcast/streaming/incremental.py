@@ -1,6 +1,8 @@
 """Incremental daily statistics and order deduplication with Structured Streaming.
 
-Fact rows arrive as files. Daily aggregates are stateful streaming
+Fact rows arrive as files. Line revenue is summed per order within each
+micro-batch and meets the orders' dates when the result is read, so a line may
+arrive before its order. The other daily aggregates are stateful streaming
 aggregations: the state store holds one row per day and the checkpoint folder
 records which files each micro-batch consumed, so a restarted query resumes
 where it stopped. Each micro-batch writes the complete current result to its
@@ -48,8 +50,8 @@ def _epoch_writer(result_folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_result(spark: SparkSession, result_folder: str, schema: T.StructType) -> DataFrame:
-    """The newest complete result written by :func:`run_aggregation`."""
+def finished_batches(spark: SparkSession, result_folder: str) -> list[str]:
+    """Folders of the micro-batches written in full, oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(result_folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,10 +61,14 @@ def latest_result(spark: SparkSession, result_folder: str, schema: T.StructType)
             name = status.getPath().getName()
             if name.startswith("batch=") and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(f"{result_folder}/{name}/_SUCCESS")):
-                done.append(name)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{result_folder}/{max(done)}")
+                done.append(f"{result_folder}/{name}")
+    return sorted(done)
+
+
+def latest_result(spark: SparkSession, result_folder: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result written by :func:`run_aggregation`."""
+    done = finished_batches(spark, result_folder)
+    return spark.read.schema(schema).parquet(done[-1]) if done else spark.createDataFrame([], schema)
 
 
 def run_aggregation(aggregated: DataFrame, state_folder: str,
@@ -86,23 +92,28 @@ def run_aggregation(aggregated: DataFrame, state_folder: str,
 # The streams
 # --------------------------------------------------------------------------
 
-def line_revenue_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order date: exact net line revenue and joined line count.
+def order_sums(lines: DataFrame) -> DataFrame:
+    """Exact net revenue and number of the lines of each order."""
+    net = F.col("quantity") * F.col("unit_price").cast(MONEY) - F.col("discount_amount").cast(MONEY)
+    return lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(net).cast("decimal(38,2)").alias("net_revenue"), F.count(F.lit(1)).alias("lines"))
 
-    Order rows repeat, so orders are reduced to one row per id first; the
-    static side of the stream-static join is then keyed uniquely.
+
+def daily_sums(sums: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order date: net line revenue and line count from sums per order.
+
+    Order rows repeat, so orders are reduced to one row per id first. Lines of
+    unknown or undated orders are left out until the order is known.
     """
     dated = (orders.where(F.col("order_date").isNotNull())
              .select("order_id", "order_date").dropDuplicates(["order_id"]))
-    joined = lines.join(dated, "order_id")
-    net = F.col("quantity") * F.col("unit_price").cast(MONEY) - F.col("discount_amount").cast(MONEY)
-    return joined.groupBy("order_date").agg(F.sum(net).cast("decimal(38,2)").alias("net_revenue"),
-                                           F.count(F.lit(1)).alias("lines"))
+    return sums.join(dated, "order_id").groupBy("order_date").agg(
+        F.sum("net_revenue").cast("decimal(38,2)").alias("net_revenue"), F.sum("lines").alias("lines"))
 
 
-LINE_REVENUE_SCHEMA = T.StructType([T.StructField("order_date", T.DateType()),
-                                    T.StructField("net_revenue", T.DecimalType(38, 2)),
-                                    T.StructField("lines", T.LongType(), False)])
+ORDER_SUMS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
+                                  T.StructField("net_revenue", T.DecimalType(38, 2)),
+                                  T.StructField("lines", T.LongType())])
 RETURNS_SCHEMA = T.StructType([T.StructField("return_date", T.DateType()),
                                T.StructField("returns", T.LongType(), False),
                                T.StructField("refund", T.DecimalType(38, 2)),
@@ -115,10 +126,20 @@ REVIEWS_SCHEMA = T.StructType([T.StructField("review_date", T.DateType()),
 
 def streaming_daily_line_revenue(spark: SparkSession, lines_source: str, orders: DataFrame,
                                  state_folder: str) -> DataFrame:
-    """Bring the per-day line revenue up to date with every line file present."""
-    stream = table_stream(spark, lines_source, SCHEMAS["order_lines"])
-    run_aggregation(line_revenue_stream(stream, orders), state_folder)
-    return latest_result(spark, f"{state_folder}/result", LINE_REVENUE_SCHEMA)
+    """Bring the per-day line revenue up to date with every line file present.
+
+    Each micro-batch leaves its sums per order in a folder of its own; a batch
+    replayed after a stop writes the same folder again.
+    """
+    writer = _epoch_writer(f"{state_folder}/order-sums")
+    (table_stream(spark, lines_source, SCHEMAS["order_lines"]).writeStream
+     .option("checkpointLocation", f"{state_folder}/checkpoint")
+     .foreachBatch(lambda batch, batch_id: writer(order_sums(batch), batch_id))
+     .trigger(availableNow=True).start().awaitTermination())
+    done = finished_batches(spark, f"{state_folder}/order-sums")
+    sums = (spark.read.schema(ORDER_SUMS_SCHEMA).parquet(*done) if done
+            else spark.createDataFrame([], ORDER_SUMS_SCHEMA))
+    return daily_sums(sums, orders)
 
 
 def streaming_daily_returns(spark: SparkSession, returns_source: str,

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopcast.operators.metrics import ensemble_weights, regression_metrics
 from shopcast.operators.splits import expanding_folds
-from shopcast.operators.series import ewm_previous, rolling_mean, rolling_std, series_window
+from shopcast.operators.series import exponential_means, rolling_mean, rolling_std, series_window
 from shopcast.plans import ingest, series_jobs as s
 from shopcast.plans.sql import statement
 from tests.compare import assert_same_rows
@@ -79,7 +80,8 @@ def test_window_small_cases(spark):
     rows = [(1, 10.0), (2, 20.0), (3, None), (4, 40.0), (5, 1.0)]
     df = spark.createDataFrame(rows, "p int, x double")
     w = series_window([], "p")
-    out = df.select("p", ewm_previous(df.x, 7, w, df.p).alias("e")).orderBy("p").collect()
+    days = df.select(F.date_add(F.lit("2023-01-01"), df.p).alias("p"), "x")
+    out = exponential_means(days, [("e", "x", 7, False)], [], "p").orderBy("p").collect()
     assert [r.e for r in out][:3] == [None, 10.0, 12.5]
     assert out[3].e == pytest.approx(12.5) and out[4].e == pytest.approx(20.961538, abs=1e-6)
     three = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 40.0)], "p int, x double")

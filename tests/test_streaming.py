@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
 import pytest
@@ -40,24 +42,38 @@ def _split_into_files(spark, df, folder, parts, seed):
     return paths
 
 
-def test_restart_and_arrival_order(spark):
+def _arrivals(spark, df, work, order=(2, 0, 3, 1)):
+    """Moves four random parts of ``df`` to ``work``/source one by one; yields after each."""
+    chunks = _split_into_files(spark, df, f"{work}/chunks", 4, seed=7)
+    os.mkdir(f"{work}/source")
+    for i in order:
+        (part,) = glob.glob(f"{chunks[i]}/*.parquet")
+        os.rename(part, f"{work}/source/part_{i}.parquet")
+        yield i
+
+
+@pytest.mark.parametrize("name, table, run", [
+    ("streaming_daily_returns", "return_lines", inc.streaming_daily_returns),
+    ("streaming_daily_review_stats", "product_reviews", inc.streaming_daily_review_stats),
+    ("streaming_order_dedup", "shop_orders", inc.streaming_order_dedup),
+])
+def test_restart_after_each_arrival(spark, name, table, run):
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in _arrivals(spark, read_table(spark, path, table), work):
+        result = run(spark, f"{work}/source", f"{work}/state")
+    assert_same_rows(result.toPandas(), duck_for(path).execute(statement(name)).df(), rel=1e-9)
+
+
+def test_lines_may_arrive_before_their_orders(spark):
     path = data_dir("sf0.01")
-    lines = read_table(spark, path, "order_lines")
-    orders = read_table(spark, path, "shop_orders")
+    lines, orders = (read_table(spark, path, name) for name in ("order_lines", "shop_orders"))
     expected = duck_for(path).execute(statement("streaming_daily_line_revenue")).df()
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    chunks = _split_into_files(spark, lines, f"{work}/chunks", 4, seed=7)
-    source = f"{work}/source"
-    state = f"{work}/state"
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(source))
-    # Files arrive out of order, with a stop after each arrival.
-    for i in (2, 0, 3, 1):
-        status = [s for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(chunks[i]))
-                  if s.getPath().getName().endswith(".parquet")][0]
-        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{source}/part_{i}.parquet"))
-        result = inc.streaming_daily_line_revenue(spark, source, orders, state)
-    # Running once more with nothing new changes nothing.
-    result = inc.streaming_daily_line_revenue(spark, source, orders, state)
+    known = orders.limit(0)
+    for _ in _arrivals(spark, lines, work):
+        result = inc.streaming_daily_line_revenue(spark, f"{work}/source", known, f"{work}/state")
+        known = orders.where("order_id % 2 = 0")
+    # Running once more with all orders and no new lines completes the result.
+    result = inc.streaming_daily_line_revenue(spark, f"{work}/source", orders, f"{work}/state")
     assert_same_rows(result.toPandas(), expected)
