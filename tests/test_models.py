@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -137,6 +138,27 @@ def test_holdout_recursion_covers_the_window(spark):
     assert forecast.count() == (config.holdout_end - config.holdout_start).days + 1
 
 
+def test_forecast_covers_every_day_of_the_horizon(spark):
+    config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20, **SMALL)
+    forecast = fc.company_run(spark, data_dir("sf0.001"), config).forecast().toPandas()
+    days = pd.to_datetime(forecast["sale_date"])
+    assert len(forecast) == days.nunique() == 548
+    assert (days.min(), days.max()) == (pd.Timestamp("2023-01-01"), pd.Timestamp("2024-07-01"))
+    values = forecast[list(fc.TARGETS)].to_numpy()
+    assert np.isfinite(values).all() and (values >= 0).all()
+
+
+def test_run_is_shared_until_a_table_changes(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("daily_totals", *fc.SIDE_TABLES):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    first = fc.company_run(spark, folder)
+    assert fc.company_run(spark, folder) is first
+    more = spark.createDataFrame([(dt.date(2022, 12, 31), 1.0, 1.0)], "sale_date date, revenue double, cogs double")
+    more.write.mode("append").parquet(f"{folder}/daily_totals.parquet")
+    assert fc.company_run(spark, folder) is not first
+
+
 def test_attribution_ranks_top_features(spark):
     config = fc.ForecastConfig(trials=2, folds=2, attribution_rows=20, **SMALL)
     run = fc.company_run(spark, data_dir("sf0.001"), config)
