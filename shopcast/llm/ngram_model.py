@@ -8,13 +8,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.common import saved, table, text_slices
 
-#: The filter has SEGMENTS * SEGMENT_BITS bits, 32 MB, whatever the size of the corpus.
+#: The filter grows with the corpus by segments of SEGMENT_BITS bits. It is broadcast in parts of
+#: SEGMENTS segments, 32 MB, of which a worker holds one at a time.
 SEGMENTS, SEGMENT_BITS = 1 << 10, 1 << 18
+#: Tokens looked up together for each part of the filter, and for all parts at most.
+PART_TOKENS, HELD_TOKENS = 1 << 18, 1 << 21
 #: Most frequent words whose exact counts are broadcast beside the filter, at most.
 FREQUENT = 1 << 18
 #: Weight of the counts after the previous word; the rest goes to the word's own count.
@@ -102,11 +106,13 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 class CountFilter:
     """A Bloom filter of n-grams and the powers of two that their counts reach.
 
-    An n-gram seen n times is entered at each level from ``lowest`` to floor(log2(n)), so
-    probing level after level until one is missing gives its count to a factor of two.
+    An n-gram seen n times is entered at each level from 0 to floor(log2(n)), so probing
+    level after level until one is missing gives its count to a factor of two. Each of
+    ``parts`` holds ``part_segments`` of the ``segments`` segments.
     """
-    blocks: np.ndarray
-    lowest: int
+    parts: list[Broadcast]
+    segments: int
+    part_segments: int
 
     @staticmethod
     def places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,48 +123,62 @@ class CountFilter:
             bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
         return hashes % np.uint64(SEGMENT_BITS // 64), bits
 
+    def blocks(self, part: int) -> np.ndarray:
+        """The blocks of a part. Of several parts none stays in memory after its use."""
+        shared = self.parts[part]
+        blocks = shared.value
+        if len(self.parts) > 1 and hasattr(shared, "_path"):  # it can be read again from there
+            vars(shared).pop("_value", None)
+        return blocks
+
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen; 0 if it isn't in the filter."""
-        found = np.zeros(len(keys))
-        left, level = np.arange(len(keys)), self.lowest
-        segments = (keys >> np.uint64(54)) * np.uint64(SEGMENT_BITS // 64)
-        while len(left):
-            block, bits = self.places(keys[left], level)
-            left = left[(self.blocks[segments[left] + block] & bits) == bits]
-            found[left] = 1.4 * 2 ** level if level else 1  # the mean count of a level's n-grams
-            level += 1
+        found = np.zeros(len(keys), dtype=np.float32)
+        segments = ((keys >> np.uint64(32)) % np.uint64(self.segments)).astype(np.uint32)
+        owners = (segments // np.uint32(self.part_segments)).astype(np.uint16)
+        order = np.argsort(owners, kind="stable") if len(self.parts) > 1 else np.arange(len(keys))
+        ends = np.cumsum(np.bincount(owners, minlength=len(self.parts)))
+        for part, end in enumerate(ends):
+            left, level = order[ends[part - 1] if part else 0:end], 0
+            blocks = self.blocks(part) if len(left) else None
+            while len(left):
+                block, bits = self.places(keys[left], level)
+                block += (segments[left] % np.uint32(self.part_segments)) * np.uint64(SEGMENT_BITS // 64)
+                left = left[(blocks[block] & bits) == bits]
+                found[left] = 1.4 * 2 ** level if level else 1  # the mean count of a level's n-grams
+                level += 1
         return found
 
 
 def build_filter(counts: DataFrame, levels: pd.DataFrame) -> CountFilter:
-    """Enter ``counts`` (key, level) into a filter, a segment in each group.
+    """Enter all of ``counts`` (key, level) into a filter, a segment in each group.
 
-    ``levels`` (level, size) tells how many n-grams have each level. Below the lowest level at
-    which each entry has 8 bits, n-grams are left out and count as unseen: the filter is
-    broadcast, so it may not grow with the corpus.
+    ``levels`` (level, size) tells how many n-grams have each level. There are as many
+    segments as give each entry 8 bits. The driver holds one part at a time.
     """
-    lowest = 0
-
-    def entries(low: int) -> int:
-        return int((levels["size"] * (levels["level"] - low + 1).clip(lower=0)).sum())
-
-    while entries(lowest) * 8 > SEGMENTS * SEGMENT_BITS:
-        lowest += 1
+    context = counts.sparkSession.sparkContext
+    entries = int((levels["size"] * (levels["level"] + 1)).sum())
+    segments, part_segments = max(SEGMENTS, -(-entries * 8 // SEGMENT_BITS)), SEGMENTS
 
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
         blocks = np.zeros(SEGMENT_BITS // 64, dtype=np.uint64)
         keys, top = rows["key"].to_numpy(dtype=np.int64).view(np.uint64), rows["level"].to_numpy()
-        for level in range(lowest, int(top.max()) + 1):
+        for level in range(int(top.max()) + 1):
             np.bitwise_or.at(blocks, *CountFilter.places(keys[top >= level], level))
         return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "blocks": [blocks.tobytes()]})
 
-    parts = counts.where(F.col("level") >= lowest).select(
-        F.shiftrightunsigned("key", 54).cast("int").alias("segment"), "key", "level").groupBy("segment").applyInPandas(
-        segment, "segment int, blocks binary").toPandas()
-    blocks = np.zeros((SEGMENTS, SEGMENT_BITS // 64), dtype=np.uint64)
-    for number, part in zip(parts["segment"], parts["blocks"]):
-        blocks[number] = np.frombuffer(part, dtype=np.uint64)
-    return CountFilter(blocks.reshape(-1), lowest)
+    built = saved(counts.select(
+        (F.shiftrightunsigned("key", 32) % segments).cast("int").alias("segment"), "key", "level").groupBy(
+        "segment").applyInPandas(segment, "segment int, blocks binary"), "ngram-filter")
+    rows, parts = built.orderBy("segment").toLocalIterator(), []
+    row = next(rows, None)
+    for start in range(0, segments, part_segments):
+        blocks = np.zeros((part_segments, SEGMENT_BITS // 64), dtype=np.uint64)
+        while row and row.segment < start + part_segments:
+            blocks[row.segment - start] = np.frombuffer(row.blocks, dtype=np.uint64)
+            row = next(rows, None)
+        parts.append(context.broadcast(blocks.reshape(-1)))
+    return CountFilter(parts, segments, part_segments)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,7 +188,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     training texts have), ``train_tokens`` (N), ``base_score`` and ``score``. The base adds one
     to each word's exact count: P(w) = (c + 1) / (N + V + 1), for V distinct training tokens.
     The score mixes this with how often the word followed the one before it. Those counts,
-    and in ``score`` those of rare words, come from a filter of fixed size (CountFilter).
+    and in ``score`` those of rare words, come from a filter that holds all of them (CountFilter).
 
     Counts of the FREQUENT most frequent words are broadcast; those of other words, which no
     document has many of, are joined. Null texts are empty: their only token is the end.
@@ -189,38 +209,56 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     keys = frequent["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast((
-        np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(frequent["n"].to_numpy(dtype=float)[order], 0),
-        build_filter(counts.where(rare), left)))
+        np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(frequent["n"].to_numpy(dtype=float)[order], 0)))
+    rest = build_filter(counts.where(rare), left)
+    most = min(HELD_TOKENS, PART_TOKENS * len(rest.parts))
     size = max(1, total + distinct + 1) if total else 1
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_n, rest = shared.value
+    def score(ids: pa.Array, slices: list[tuple]) -> Iterator[pa.RecordBatch]:
+        """Score slices of texts, (first row, keys, pairs, lengths) each."""
+        common, common_n = shared.value
+        places = []
+        for _, keys, _, _ in slices:
+            at = np.searchsorted(common, keys).astype(np.int32)
+            at[common[at] != keys] = len(common) - 1  # the count there is 0
+            places.append(at)
+        rare = [keys[at == len(common) - 1] for at, (_, keys, _, _) in zip(places, slices)]
+        seen = rest.counts(np.concatenate([*rare, *(pairs for _, _, pairs, _ in slices)]))
+        words, after = 0, sum(map(len, rare))
+        for at, others, (start, keys, _, lengths) in zip(places, rare, slices):
+            firsts = np.cumsum(lengths) - lengths
+            exact, unlisted = common_n[at], at == len(common) - 1
+            own = exact.copy()
+            own[unlisted] = seen[words:words + len(others)]
+            before = np.roll(own, 1)
+            before[firsts] = len(lengths) if not total else common_n[np.searchsorted(common, END_KEY)]
+            follows = np.minimum(seen[after:after + len(keys)], before)
+            words, after = words + len(others), after + len(keys)
+            alone = (own + 1) / size
+            chance = np.where(before > 0, TRUST * follows / np.maximum(before, 1) + (1 - TRUST) * alone, alone)
+            ends = np.concatenate(([0], np.cumsum(unlisted)))[np.append(firsts, len(keys))]
+            yield pa.RecordBatch.from_arrays([
+                ids.slice(start, len(lengths)), pa.array(lengths),
+                pa.array(np.add.reduceat((exact > 0).astype(np.int64), firsts)),
+                pa.array(np.add.reduceat(np.log10(exact + 1), firsts)),
+                pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1)), firsts)),
+                pa.ListArray.from_arrays(ends.astype(np.int32), others.view(np.int64))],
+                names=["doc_id", "n_tokens", "known", "logs", "score", "others"])
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slices, held = [], 0
             for start, texts in text_slices(batch, "text", 1 << 20):
-                keys, pairs, lengths = token_keys(texts)
-                firsts = np.cumsum(lengths) - lengths
-                at = np.searchsorted(common, keys)
-                at[at == len(common)] = 0
-                found = common[at] == keys
-                exact = np.where(found, common_n[at], 0)
-                own = exact.copy()
-                own[~found] = rest.counts(keys[~found])
-                before = np.roll(own, 1)
-                before[firsts] = len(texts) if not total else common_n[np.searchsorted(common, END_KEY)]
-                after = np.minimum(rest.counts(pairs), before)
-                alone = (own + 1) / size
-                chance = np.where(before > 0, TRUST * after / np.maximum(before, 1) + (1 - TRUST) * alone, alone)
-                ends = np.concatenate(([0], np.cumsum(~found)))[np.append(firsts, len(keys))]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(start, len(texts)), pa.array(lengths),
-                    pa.array(np.add.reduceat((exact > 0).astype(np.int64), firsts)),
-                    pa.array(np.add.reduceat(np.log10(exact + 1), firsts)),
-                    pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1)), firsts)),
-                    pa.ListArray.from_arrays(ends.astype(np.int32), keys[~found].view(np.int64))],
-                    names=["doc_id", "n_tokens", "known", "logs", "score", "others"])
+                slices.append((start, *token_keys(texts)))
+                held += len(slices[-1][1])
+                if held >= most:
+                    yield from score(batch.column("doc_id"), slices)
+                    slices, held = [], 0
+            if slices:
+                yield from score(batch.column("doc_id"), slices)
 
     scored = saved(docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, known long, logs double, score double, others array<long>").withColumn(
+        score_batches, "doc_id long, n_tokens long, known long, logs double, score double, others array<long>").withColumn(
         "row", F.monotonically_increasing_id()), "scores")
     others = scored.select("row", F.explode("others").alias("key")).join(
         counts.where((F.col("words") == 1) & (F.col("level") < often)).select("key", "n"), "key").groupBy("row").agg(

@@ -50,13 +50,16 @@ def test_known_passages_score_higher(spark):
     assert got[100].base_score == pytest.approx(got[101].base_score)
 
 
-def test_filter_keeps_every_count_to_a_factor_of_two(spark):
+@pytest.mark.parametrize("segments, parts", [(1 << 10, 1), (1, 2)])
+def test_filter_keeps_every_count_to_a_factor_of_two(spark, monkeypatch, segments, parts):
+    monkeypatch.setattr(module, "SEGMENTS", segments)
     rng = np.random.default_rng(1)
     keys = rng.integers(-2 ** 63, 2 ** 63, 20_000)
     levels = np.minimum(rng.geometric(0.5, 20_000) - 1, 9)
     frame = pd.DataFrame({"key": keys, "level": levels})
     sizes = frame.groupby("level").size().rename("size").reset_index()
     built = build_filter(spark.createDataFrame(frame), sizes)
+    assert len(built.parts) >= parts
     found = np.floor(np.log2(built.counts(keys.view(np.uint64))))
     assert (found >= levels).all() and (found > levels).mean() < 0.01
     assert (built.counts(rng.integers(0, 2 ** 63, 20_000).astype(np.uint64)) > 0).mean() < 0.01
