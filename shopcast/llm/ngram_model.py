@@ -84,10 +84,7 @@ def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(words, key, n): how often each word (words = 1) and pair of words (2) occurs.
-
-    Pairs that occur once are left out; they say nothing beyond their words.
-    """
+    """(words, key, n): how often each word (words = 1) and pair of words (2) occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch, text_col):
@@ -99,7 +96,7 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                         names=["words", "key", "n"])
 
     return docs.select(text_col).mapInArrow(count, "words byte, key long, n long").groupBy("words", "key").agg(
-        F.sum("n").alias("n")).where("words = 1 or n > 1")
+        F.sum("n").alias("n"))
 
 
 @dataclass

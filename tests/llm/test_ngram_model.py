@@ -50,6 +50,14 @@ def test_known_passages_score_higher(spark):
     assert got[100].base_score == pytest.approx(got[101].base_score)
 
 
+def test_passages_of_a_single_text_are_known(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(1, " ".join(words), None), (100, " ".join(words), None), (101, " ".join(words[::-1]), None)]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 100).collect()}
+    assert got[100].score > got[101].score + 300
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+
+
 @pytest.mark.parametrize("segments, parts", [(1 << 10, 1), (1, 2)])
 def test_filter_keeps_every_count_to_a_factor_of_two(spark, monkeypatch, segments, parts):
     monkeypatch.setattr(module, "SEGMENTS", segments)
