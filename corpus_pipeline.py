@@ -34,9 +34,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by SimHash keep the one with the smallest id."""
-    dropped = near_duplicates(docs, words=4, bits=4).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by SimHash keep the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    """
+    key = free_name(docs, "row_key")
+    keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(keyed, words=4, bits=4, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    found = keyed.select(key, F.col("doc_id").alias("id")).join(groups, key)
+    first = found.groupBy("component_id").agg(F.min(F.struct(
+        F.col("id").isNull().alias("missing"), "id", F.col(key).alias("key"))).alias("first")).select(
+        F.col("first.key").alias(key))
+    dropped = saved(found.select(key).join(first, key, "left_anti"), "near-copies")
+    return keyed.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
