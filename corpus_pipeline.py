@@ -22,8 +22,15 @@ MAIN_LANGUAGE = 0.4
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or a main language; fill in missing language labels."""
-    found = identify_languages(docs, fit_language_model(docs, F.lit(True)))
+    """Drop documents without letters or a main language; fill in missing language labels.
+
+    If no document has a label there is no language to learn. Then only documents without
+    letters are dropped, and labels stay missing.
+    """
+    model = fit_language_model(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MAIN_LANGUAGE))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

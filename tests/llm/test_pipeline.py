@@ -1,7 +1,7 @@
 import os
 
 import corpus_pipeline
-from corpus_pipeline import STAGES, drop_near_copies
+from corpus_pipeline import STAGES, drop_near_copies, recognise_language
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size long, ids string, kept string"
 ENGLISH = "the house and the garden of my friend were quiet that morning when we came with all our things "
@@ -28,6 +28,12 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert len(tokens) == len(ids[3]) and all(r.ids and r.round_trip for r in tokens)
 
 
+def test_documents_without_any_language_label(spark):
+    rows = [(1, ENGLISH, None), (2, "été", None), (3, "12 34", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in recognise_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_near_copies_with_missing_and_repeated_ids(spark):
     texts = [" ".join(f"{x}{i}" for i in range(400)) for x in "abc"]
     rows = [(1, texts[0]), (5, texts[0] + " end"), (5, texts[1]), (None, texts[2]), (None, texts[2] + " end")]
