@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopcast.llm.common import schema_with, table, text_slices
 
-#: Labelled documents that the model is fitted on, at most, and words taken from each.
+#: Labelled documents that the model is fitted on, at most, and words taken from all over each.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 3_000, 50
 #: Feature weights for each language; features share them by their hash.
 BUCKETS = 1 << 17
@@ -195,18 +195,45 @@ class LanguageModel:
         return found
 
 
+def spread_words(text: str) -> str:
+    """TRAINING_WORDS words at even distances in ``text``, or all if it has fewer."""
+    words = WORDS.findall(text)
+    if len(words) > TRAINING_WORDS:
+        words = [words[i * len(words) // TRAINING_WORDS] for i in range(TRAINING_WORDS)]
+    return " ".join(words)
+
+
 def fit_language_model(docs: DataFrame, allowed: Column, text_col: str = "text", label_col: str = "lang",
                        order_col: str = "doc_id") -> LanguageModel:
     """Fit on a seeded sample of the labelled rows that ``allowed`` admits.
 
-    At most TRAINING_DOCUMENTS rows, the first TRAINING_WORDS or so words of each, come
-    to the driver; predictions use whole texts.
+    About TRAINING_DOCUMENTS rows come to the driver, with TRAINING_WORDS words from all over
+    each text. Every label has an equal share of them, or all its rows if they are fewer.
+    Predictions use whole texts.
     """
-    rows = docs.where(allowed & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = (rows.select(F.col(label_col).cast("string").alias("label"),
-                          F.substring(text_col, 1, 8 * TRAINING_WORDS).alias("text"),
-                          F.xxhash64(order_col, F.lit(5)).alias("place"))
-              .orderBy("place", "text", "label").limit(TRAINING_DOCUMENTS).toPandas())
+    rows = docs.where(allowed & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"),
+        F.xxhash64(order_col, text_col, F.lit(5)).alias("place"))
+    sizes = sorted((r.size, r.label) for r in rows.groupBy("label").agg(
+        F.count_distinct("place").alias("size")).collect())
+    shares, left = {}, TRAINING_DOCUMENTS
+    for i, (size, label) in enumerate(sizes):
+        shares[label] = min(size, max(1, left // (len(sizes) - i)))
+        left -= shares[label]
+    # Places are spread evenly, so a little more than the share of a label lies below its bound.
+    bounds = docs.sparkSession.createDataFrame(
+        [(label, (shares[label] + 5 * shares[label] ** 0.5 + 20) / size) for size, label in sizes],
+        "label string, bound double")
+
+    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(text=[spread_words(text) for text in frame["text"]])
+
+    sample = (rows.join(F.broadcast(bounds), "label")
+              .where(F.shiftrightunsigned("place", 11) / 2.0 ** 53 < F.col("bound")).select("label", "text", "place")
+              .mapInPandas(thin, "label string, text string, place long")
+              .groupBy("place", "label").agg(F.min("text").alias("text")).toPandas().sort_values(["place", "label"]))
+    sample = sample[sample.groupby("label").cumcount() < sample["label"].map(shares)]
     return LanguageModel.fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -57,6 +57,17 @@ def test_documents_and_code_switched_words(spark):
     assert words == ["en"] * 7 + ["de"] * 8
 
 
+def test_rare_languages_and_texts_behind_a_foreign_header(spark):
+    header = TEXTS["en"] + " " + " ".join(TEXTS["en"].split()[::-1] * 4)
+    rows = [(i, mixed_words("en", i), "en") for i in range(6000)]
+    rows += [(10_000 + i, f"{header} {' '.join(mixed_words('de', 9 * i + j) for j in range(40))}", "de")
+             for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, F.lit(True))
+    assert model.languages == ["de", "en"]
+    assert [x for x, _ in model.predict([TEXTS["de"], TEXTS["en"]])] == ["de", "en"]
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     (row,) = identify_languages(docs, fit_language_model(docs, F.lit(True))).collect()
