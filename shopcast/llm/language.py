@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -12,16 +11,17 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.common import schema_with, table, text_slices
 
-#: Labelled documents that the model is fitted on, at most, and words taken from all over each.
-TRAINING_DOCUMENTS, TRAINING_WORDS = 3_000, 50
+#: Labelled documents that the model is fitted on, at most, and words of a piece of their texts.
+TRAINING_DOCUMENTS, PIECE = 1_000, 50
 #: Feature weights for each language; features share them by their hash.
 BUCKETS = 1 << 17
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 #: Distinct words whose feature sums a worker remembers.
 REMEMBERED = 1 << 19
@@ -31,7 +31,7 @@ def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Buckets of a word's prefixes, suffixes, character n-grams and lexicon entry."""
     marked = f"<{word}>"
     names = [marked[i:i + 3] for i in range(len(marked) - 2)]
-    names += [marked[:2], marked[:4], marked[-2:], marked[-4:], marked[-5:], LEXICON[lexicon.get(word, -1)]]
+    names += [marked[:2], marked[:4], marked[-2:], marked[-4:], marked[-5:], f"lexicon {lexicon.get(word)}"]
     if word in lexicon:
         names.append(marked)
     return [BUCKET_OF[name] for name in names]
@@ -48,8 +48,6 @@ class Buckets(dict):
 
 
 BUCKET_OF = Buckets()
-#: Names of the feature that tells a word's language in the lexicon; the last: none.
-LEXICON = [f"lexicon {i}" for i in range(256)]
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, start: np.ndarray, lengths: np.ndarray,
@@ -107,14 +105,16 @@ class LanguageModel:
     def fit(cls, texts: Sequence[str], labels: Sequence[str], rounds: int = 40, seed: int = 3) -> LanguageModel:
         """Fit by maximum likelihood on texts whose words are in one language each.
 
-        The texts are strung together in threes, so that the field also learns how often
-        a text changes its language. Words seen five times or more, nine in ten of them
+        Pieces of the texts are strung together in threes, so that the field also learns how
+        often a text changes its language. Words seen five times or more, nine in ten of them
         in one language, form the lexicon.
         """
         languages = sorted(set(labels))
         number = {name: i for i, name in enumerate(languages)}
-        parts = [(WORDS.findall(t.lower()), number[label]) for t, label in zip(texts, labels)]
-        parts = [p for p in parts if p[0]]
+        parts = []
+        for text, label in zip(texts, labels):
+            words = WORDS.findall(text.lower())
+            parts += [(words[i:i + PIECE], number[label]) for i in range(0, len(words), PIECE)]
         order = np.random.default_rng(seed).permutation(len(parts))
         words = [w for i in order for w in parts[i][0]]
         gold = np.repeat([parts[i][1] for i in order], [len(parts[i][0]) for i in order]).astype(int)
@@ -124,7 +124,7 @@ class LanguageModel:
         total = Counter(words)
         lexicon = {w: g for (w, g), n in seen.items() if total[w] >= 5 and n >= 0.9 * total[w]}
         k = len(languages)
-        model = cls(languages, lexicon, np.zeros((BUCKETS, k)), np.zeros((k, k)), np.zeros(k))
+        model = cls(languages, lexicon, np.zeros((BUCKETS, k), dtype=np.float32), np.zeros((k, k)), np.zeros(k))
         if not words:
             return model
         distinct, word_at = np.unique(np.array(words, dtype=object), return_inverse=True)
@@ -195,21 +195,12 @@ class LanguageModel:
         return found
 
 
-def spread_words(text: str) -> str:
-    """TRAINING_WORDS words at even distances in ``text``, or all if it has fewer."""
-    words = WORDS.findall(text)
-    if len(words) > TRAINING_WORDS:
-        words = [words[i * len(words) // TRAINING_WORDS] for i in range(TRAINING_WORDS)]
-    return " ".join(words)
-
-
 def fit_language_model(docs: DataFrame, allowed: Column, text_col: str = "text", label_col: str = "lang",
                        order_col: str = "doc_id") -> LanguageModel:
     """Fit on a seeded sample of the labelled rows that ``allowed`` admits.
 
-    About TRAINING_DOCUMENTS rows come to the driver, with TRAINING_WORDS words from all over
-    each text. Every label has an equal share of them, or all its rows if they are fewer.
-    Predictions use whole texts.
+    About TRAINING_DOCUMENTS rows come to the driver with their whole texts. Every label has
+    an equal share of them but at least one row, or all its rows if they are fewer.
     """
     rows = docs.where(allowed & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"),
@@ -225,13 +216,8 @@ def fit_language_model(docs: DataFrame, allowed: Column, text_col: str = "text",
         [(label, (shares[label] + 5 * shares[label] ** 0.5 + 20) / size) for size, label in sizes],
         "label string, bound double")
 
-    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.assign(text=[spread_words(text) for text in frame["text"]])
-
     sample = (rows.join(F.broadcast(bounds), "label")
               .where(F.shiftrightunsigned("place", 11) / 2.0 ** 53 < F.col("bound")).select("label", "text", "place")
-              .mapInPandas(thin, "label string, text string, place long")
               .groupBy("place", "label").agg(F.min("text").alias("text")).toPandas().sort_values(["place", "label"]))
     sample = sample[sample.groupby("label").cumcount() < sample["label"].map(shares)]
     return LanguageModel.fit(sample["text"].tolist(), sample["label"].tolist())
@@ -260,18 +246,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def label_words(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, position, word, lang, probability) of each word, also of texts that mix languages."""
+    """(doc_id, position, word, lang, probability) of each word, also of texts that mix languages.
+
+    Null texts and texts without letters give no rows; repeated documents give repeated
+    rows. Other columns of ``docs`` are ignored. A model without languages labels no word.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for doc_id, text in zip(frame["id"], frame["text"]):
                 own, shares = next(shared.value.label([text or ""]))
-                best = shares.argmax(axis=1) if own else []
-                yield pd.DataFrame({"doc_id": pd.array([doc_id] * len(own), dtype="Int64"),
-                                    "position": range(len(own)), "word": own,
-                                    "lang": [shared.value.languages[i] for i in best],
-                                    "probability": shares.max(axis=1) if own else []})
+                if own and shared.value.languages:
+                    best = shares.argmax(axis=1)
+                    yield pd.DataFrame({"doc_id": pd.array([doc_id] * len(own), dtype="Int64"),
+                                        "position": range(len(own)), "word": own,
+                                        "lang": [shared.value.languages[i] for i in best],
+                                        "probability": shares.max(axis=1)})
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
         words, "doc_id long, position int, word string, lang string, probability double")

@@ -131,10 +131,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], budget: float = 1.5,
 
 
 def mixed_texts(mixed: DataFrame, size_col: str = "size", text_col: str = "text") -> DataFrame:
-    """The documents that a mix takes: a row for each whole copy, and one with the
-    first words, joined by spaces, where it takes a part of a document."""
+    """The documents that a mix takes: a row for each whole copy, and one with the text up
+    to the last word taken, white space included, where it takes a part of a document.
+
+    Null texts have no words and give no rows. Of other columns each row keeps all; an
+    empty table gives an empty table.
+    """
     size, part = F.col(size_col), F.expr(f"if(`{size_col}` > 0, taken % `{size_col}`, 0)").cast("int")
-    cut = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, part), " ")
+
+    def length(parts: Column) -> Column:
+        return F.aggregate(F.slice(parts, 1, part), F.lit(0), lambda n, own: n + F.char_length(own))
+
+    cut = F.substring(F.col(text_col), F.lit(1), length(F.split(text_col, WORD, -1)) + length(
+        F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))))
     whole = F.array_repeat(F.col(text_col), F.when(size > 0, F.floor(F.col("taken") / size)).otherwise(0).cast("int"))
     texts = F.concat(whole, F.when(part > 0, F.array(cut)).otherwise(F.array().cast("array<string>")))
     name = free_name(mixed, "mixed_text")

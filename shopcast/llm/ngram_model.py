@@ -187,8 +187,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     The score mixes this with how often the word followed the one before it. Those counts,
     and in ``score`` those of rare words, come from a filter that holds all of them (CountFilter).
 
-    Counts of the FREQUENT most frequent words are broadcast; those of other words, which no
-    document has many of, are joined. Null texts are empty: their only token is the end.
+    Counts of the FREQUENT most frequent words are broadcast; those of other words are joined. Null texts are empty: their only token is the end.
     Without training texts every token has probability 1. Repeated rows give repeated rows.
     """
     spark = docs.sparkSession
@@ -199,7 +198,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     levels = counts.groupBy("words", "level").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n")).toPandas()
     words = levels[levels["words"] == 1].sort_values("level", ascending=False)
     total, distinct = int(words["n"].sum()), int(words["size"].sum())
-    often = int(words.loc[words["size"].cumsum() <= FREQUENT, "level"].min()) if len(words) else 0
+    often = min(words.loc[words["size"].cumsum() <= FREQUENT, "level"], default=words["level"].max() + 1) if total else 0
+    ends = counts.where((F.col("words") == 1) & (F.col("key") == int(END_KEY.view(np.int64)))).select("n").first()
+    texts = ends.n if ends else 0
     frequent = counts.where((F.col("words") == 1) & (F.col("level") >= often)).select("key", "n").toPandas()
     rare = (F.col("words") == 2) | (F.col("level") < often)
     left = levels[(levels["words"] == 2) | (levels["level"] < often)]
@@ -228,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             own = exact.copy()
             own[unlisted] = seen[words:words + len(others)]
             before = np.roll(own, 1)
-            before[firsts] = len(lengths) if not total else common_n[np.searchsorted(common, END_KEY)]
+            before[firsts] = texts  # each began after an end
             follows = np.minimum(seen[after:after + len(keys)], before)
             words, after = words + len(others), after + len(keys)
             alone = (own + 1) / size

@@ -40,7 +40,7 @@ def mixed_words(language, seed):
 
 def test_documents_and_code_switched_words(spark):
     rows = [(i, mixed_words(lang, i), lang, "x") for i, lang in enumerate(itertools.islice(itertools.cycle(TEXTS), 150))]
-    rows += [(200, None, "en", None), (201, "", None, None), (202, "12 !? 漢", None, None), (203, "12 !?", "de", None),
+    rows += [(200, None, "en", None), (201, "", None, None), (202, "12 !? 漢", None, None), (203, "12 !? ½ ² ①", "de", None),
              (None, mixed_words("de", 1), None, None), (204, "jardín casa " * 20_000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
     model = fit_language_model(docs, F.col("doc_id") % 5 != 1)
@@ -55,6 +55,7 @@ def test_documents_and_code_switched_words(spark):
         "the garden and the house were quiet und der garten von meinem freund waren still").alias("text"))
     words = [r.lang for r in label_words(switched, model).orderBy("position").collect()]
     assert words == ["en"] * 7 + ["de"] * 8
+    assert label_words(docs.where("doc_id in (200, 201, 203)"), model).count() == 0
 
 
 def test_rare_languages_and_texts_behind_a_foreign_header(spark):
@@ -68,8 +69,24 @@ def test_rare_languages_and_texts_behind_a_foreign_header(spark):
     assert [x for x, _ in model.predict([TEXTS["de"], TEXTS["en"]])] == ["de", "en"]
 
 
+def test_hundreds_of_languages():
+    names = [f"l{i}" for i in range(300)]
+    texts = [" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + (i + j) % 26)}" for j in range(12)) for i in range(300)]
+    model = LanguageModel.fit(texts * 2, names * 2, rounds=10)
+    assert [x for x, _ in model.predict(texts)] == names
+
+
+def test_whole_texts_are_learned(spark):
+    rows = [(i, f"{TEXTS['en']} " * 30 + f"{TEXTS['de']} " * 60 + "Wortende " * 5, "de") for i in range(20)]
+    rows += [(100 + i, TEXTS["en"], "en") for i in range(20)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert "wortende" in model.lexicon
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
-    (row,) = identify_languages(docs, fit_language_model(docs, F.lit(True))).collect()
+    model = fit_language_model(docs, F.lit(True))
+    (row,) = identify_languages(docs, model).collect()
     assert row.lang_pred == "und"
+    assert label_words(docs, model).count() == 0
     assert LanguageModel.fit([], []).predict(["a"]) == [("und", 0.0)]

@@ -65,6 +65,13 @@ def test_sources_come_near_their_targets(spark):
     assert {r[0]: r[1] for r in total} == {s: n for s, n in taken.items() if n}
 
 
+def test_partial_texts_keep_their_layout(spark):
+    rows = [(1, "  def f(x):\n    return x\n\nend\n", 5, 8), (2, None, 0, 0), (3, "a  b", 2, 2), (4, "a\tb", 2, 0)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, size long, taken long")
+    assert sorted(tuple(r)[:2] for r in mixed_texts(mixed).collect()) == [
+        (1, "  def f(x):\n    return"), (1, "  def f(x):\n    return x\n\nend\n"), (3, "a  b")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA).withColumn("size", word_count("text"))
     assert mix_sources(docs, (5, 2, 1)).count() == 0

@@ -39,6 +39,45 @@ def test_base_scores_match_brute_force(spark, monkeypatch, frequent):
         assert r.score <= 0
 
 
+def test_one_text_of_many_different_words(spark):
+    text = " ".join(f"w{i}" for i in range(300_000))
+    (row,) = score_texts(spark.createDataFrame([(1, text, None)], SCHEMA), F.lit(True)).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (300_001,) * 3
+    assert row.base_score == pytest.approx(300_001 * math.log10(2 / 600_003))
+
+
+@pytest.mark.parametrize("frequent", [1 << 18, 50])
+def test_scores_match_exact_counts(spark, monkeypatch, frequent):
+    """The model stated with exact counts, rounded as the filter rounds them."""
+    monkeypatch.setattr(module, "FREQUENT", frequent)
+    rng = random.Random(4)
+    texts = {i: [f"w{min(900, int(rng.paretovariate(0.7)))}" for _ in range(rng.randrange(80))] for i in range(400)}
+    words, pairs = Counter(), Counter()
+    for i, own in texts.items():
+        if i % 7:
+            words.update([*own, "END"])
+            pairs.update(zip(["END", *own], [*own, "END"]))
+    size, levels = sum(words.values()) + len(words) + 1, Counter(n.bit_length() - 1 for n in words.values())
+    kept = [level for level in levels if sum(n for other, n in levels.items() if other >= level) <= frequent]
+    often = min(kept, default=max(levels) + 1)
+
+    def rounded(n):
+        return n if n < 2 else 1.4 * 2 ** (n.bit_length() - 1)
+
+    def chance(before, word):
+        n, m = (words[w] if words[w] >= 2 ** often or w == "END" and w is before else rounded(words[w])
+                for w in (word, before))
+        alone = (n + 1) / size
+        return alone if not m else 0.15 * min(rounded(pairs[before, word]), m) / m + 0.85 * alone
+
+    rows = [(i, " ".join(own), None) for i, own in texts.items()]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 != 0).collect()}
+    want = {i: sum(math.log10(chance(*pair)) for pair in zip(["END", *own], [*own, "END"])) for i, own in texts.items()}
+    close = [got[i].score == pytest.approx(want[i], rel=1e-4) for i in texts]
+    assert sum(close) > 0.9 * len(close)  # the others met a false positive of the filter
+    assert all(abs(got[i].score - want[i]) < 0.05 * len(texts[i]) + 1 for i in texts)
+
+
 def test_known_passages_score_higher(spark):
     rng = random.Random(9)
     words = [f"w{i}" for i in range(500)]
@@ -77,4 +116,4 @@ def test_tables_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b", None)], SCHEMA)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
     (row,) = score_texts(docs, F.lit(False)).collect()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
