@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def at_least_zero(x: Column) -> Column:
+    return F.when(x < 0, F.lit(0.0)).otherwise(x.cast("double"))
+
+
 def log_target(x: Column) -> Column:
-    """ln(1 + max(x, 0)): the scale models are fitted and scored on."""
-    return F.log1p(F.greatest(x.cast("double"), F.lit(0.0)))
+    """ln(1 + max(x, 0)), NULL for NULL: the scale models are fitted and scored on."""
+    return F.log1p(at_least_zero(x))
 
 
 def unlog_target(x: Column) -> Column:
-    """exp(max(x, 0)) - 1, the inverse of :func:`log_target` on its range."""
-    return F.expm1(F.greatest(x.cast("double"), F.lit(0.0)))
+    """exp(max(x, 0)) - 1, NULL for NULL: the inverse of :func:`log_target` on its range."""
+    return F.expm1(at_least_zero(x))
 
 
 def clip(x: Column, lo: float, hi: float) -> Column:

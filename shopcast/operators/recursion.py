@@ -95,7 +95,7 @@ def recursive_forecast(history: DataFrame, horizon: DataFrame, predictor: Predic
 
 
 def mean_of_last(n: int, targets: Sequence[str]) -> Predictor:
-    """Predicts each target as the mean of its last ``n`` history values."""
+    """Predicts each target as the mean of its last ``n`` history values, 0 without any."""
     def predict(hist: dict[str, np.ndarray], row: pd.Series) -> dict[str, float]:
-        return {t: float(np.mean(hist[t][-n:])) for t in targets}
+        return {t: float(np.mean(hist[t][-n:])) if len(hist[t]) else 0.0 for t in targets}
     return predict

@@ -34,11 +34,11 @@ from pyspark.sql import types as T
 
 from shopcast.operators.boosting import Forest, TreeSettings, fit_forest, forest_prediction
 from shopcast.operators.history import next_row_history
-from shopcast.operators.metrics import log_target, regression_metrics
+from shopcast.operators.metrics import ensemble_weights, log_target, regression_metrics
 from shopcast.operators.models import (PRESET_A, PRESET_B, TREND_COLUMNS, HybridModel,
                                        HybridRegressor, assemble, fit_trend,
                                        trend_coefficients_table)
-from shopcast.operators.recursion import horizon_days, recursive_forecast
+from shopcast.operators.recursion import horizon_days, mean_of_last, recursive_forecast
 from shopcast.operators.splits import (FORECAST_CUTOFF, HOLDOUT_END, HOLDOUT_START,
                                        expanding_folds, history_before, seeded_sample)
 from shopcast.plans.features import (SIDE_TABLES, build_features, daily_line_revenue_by_segment,
@@ -52,6 +52,8 @@ MODELS = ("hybrid_a", "hybrid_b")
 REPORT_NAMES = {"revenue": "Revenue", "cogs": "COGS"}
 HORIZON_END = dt.date(2024, 7, 1)
 WARMUP_ROWS = 365
+#: Rows before the holdout that the models need at least.
+MIN_TRAINING_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,8 @@ def model_table(features: DataFrame, targets: Sequence[str], keys: Sequence[str]
     kept = positioned.where(F.col("_row") > warmup_rows).drop("_row")
     filled = kept.select(*keys, date, *targets,
                          *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    labelled = filled.select("*", *[log_target(F.col(t)).alias(label_col(t)) for t in targets])
+    labelled = filled.select("*", *[F.coalesce(log_target(F.col(t)), F.lit(0.0)).alias(label_col(t))
+                                    for t in targets])
     return assemble(labelled, cols, "features"), cols
 
 
@@ -234,31 +237,44 @@ class ForecastRun:
             return self._cache[key]
 
     # -- data ---------------------------------------------------------------
+    def build_features(self, series: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        return build_features(self.spark, series, tables, self.config.targets, self.keys)
+
     def features(self) -> DataFrame:
-        return self._once("features", lambda: persist(build_features(
-            self.spark, self.series, self.tables, self.config.targets, self.keys),
-            self.folder, "features"))
+        """The feature table of the series with the side tables whole."""
+        return self._once("features", lambda: persist(
+            self.build_features(self.series, self.tables), self.folder, "features"))
 
-    def _table(self) -> tuple[DataFrame, list[str]]:
-        def build():
-            table, cols = model_table(self.features(), self.config.targets, self.keys,
-                                      warmup_rows=self.config.warmup_rows,
-                                      same_day=self.series.columns)
-            return persist(table, self.folder, "model-table"), cols
-        return self._once("table", build)
+    def _model_table(self, features: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+        table, cols = model_table(features, self.config.targets, self.keys,
+                                  warmup_rows=self.config.warmup_rows, same_day=self.series.columns)
+        return persist(table, self.folder, name), cols
+
+    def matrix(self) -> DataFrame:
+        """The model table of ``features``."""
+        return self._once("matrix", lambda: self._model_table(self.features(), "matrix")[0])
+
+    def _known_at(self, day: dt.date) -> tuple[DataFrame, list[str]]:
+        """The model table as it could be built on ``day``, from earlier rows only."""
+        return self._once(f"table:{day}", lambda: self._model_table(self.build_features(
+            self.series.where(F.col(DATE) < F.lit(day)), tables_as_of(self.tables, day)), f"model-table-{day}"))
 
     def table(self) -> DataFrame:
-        return self._table()[0]
+        return self._known_at(self.config.cutoff)[0]
 
     def feature_names(self) -> list[str]:
-        return self._table()[1]
+        return self._known_at(self.config.cutoff)[1]
+
+    def can_learn(self) -> bool:
+        """Whether the history is long enough to fit and check the models."""
+        return self._once("can_learn", lambda: self.training_rows().count() >= MIN_TRAINING_ROWS)
 
     def holdout(self) -> F.Column:
         return F.col(DATE).between(F.lit(self.config.holdout_start), F.lit(self.config.holdout_end))
 
     def training_rows(self) -> DataFrame:
-        return self._once("train", lambda: persist(self.table().where(~self.holdout()),
-                                                   self.folder, "training-rows"))
+        """Rows before the holdout, with features as they were known at its start."""
+        return self._known_at(self.config.holdout_start)[0]
 
     def holdout_rows(self) -> DataFrame:
         return self._once("holdout", lambda: persist(self.table().where(self.holdout()),
@@ -305,10 +321,9 @@ class ForecastRun:
         return self._once("refits", lambda: self._models(self.table()))[(target, model)]
 
     def trend_fits(self):
-        """The ridge trend of each target on the training rows (the same fit
-        every hybrid starts from)."""
+        """The ridge trend of each target on all rows outside the holdout."""
         return self._once("trends", lambda: {
-            t: fit_trend(self.training_rows(), TREND_COLUMNS, label_col(t), self.config.alpha)
+            t: fit_trend(self.matrix().where(~self.holdout()), TREND_COLUMNS, label_col(t), self.config.alpha)
             for t in self.config.targets})
 
     # -- cross-validation ---------------------------------------------------
@@ -360,9 +375,7 @@ class ForecastRun:
 
     def weights(self) -> DataFrame:
         means = self.cross_validation().where(F.col("fold").isNull())
-        inv = F.lit(1.0) / F.col("log_rmse")
-        return means.select("target", "model", F.col("log_rmse").alias("cv_log_rmse"),
-                            (inv / F.sum(inv).over(Window.partitionBy("target"))).alias("weight"))
+        return ensemble_weights(means).select("target", "model", F.col("log_rmse").alias("cv_log_rmse"), "weight")
 
     def weight_map(self) -> dict[tuple[str, str], float]:
         return self._once("weights", lambda: {(r.target, r.model): float(r.weight)
@@ -456,9 +469,18 @@ class ForecastRun:
         return persist(out, self.folder, name)
 
     def forecast(self) -> DataFrame:
-        return self._once("forecast", lambda: self._recursive(
-            self.series, self.horizon_features(), self.config.cutoff, self.config.horizon_end,
-            "forecast", self.refitted))
+        """The day-by-day forecast beyond the cutoff. A history too short to fit the models
+        is continued with the mean of its last seven rows, or with zeros if it has none."""
+        start, end = self.config.cutoff, self.config.horizon_end
+
+        def build():
+            if self.can_learn():
+                return self._recursive(self.series, self.horizon_features(), start, end, "forecast", self.refitted)
+            return persist(recursive_forecast(
+                self.series.select(*self.keys, DATE, *self.config.targets),
+                horizon_days(self.series, self.keys, DATE, start, end),
+                mean_of_last(7, self.config.targets), self.config.targets, DATE, self.keys), self.folder, "forecast")
+        return self._once("forecast", build)
 
     def holdout_recursion(self) -> DataFrame:
         """The holdout window forecast day by day as of its first day: the
@@ -628,16 +650,12 @@ class SegmentRun(ForecastRun):
     """A many-series run; each series gets an indicator column so the pooled
     trend and trees can learn series levels."""
 
-    def features(self) -> DataFrame:
-        def build():
-            feats = build_features(self.spark, self.series, self.tables, self.config.targets,
-                                   self.keys)
-            names = [r[0] for r in self.series.select(self.keys[0]).distinct()
-                     .orderBy(self.keys[0]).collect()]
-            dummies = [F.when(F.col(self.keys[0]) == n, 1.0).otherwise(0.0)
-                       .alias(series_indicator(n)) for n in names]
-            return persist(feats.select("*", *dummies), self.folder, "features")
-        return self._once("features", build)
+    def build_features(self, series: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        names = self._once("names", lambda: [r[0] for r in self.series.select(self.keys[0]).distinct()
+                                             .orderBy(self.keys[0]).collect()])
+        dummies = [F.when(F.col(self.keys[0]) == n, 1.0).otherwise(0.0)
+                   .alias(series_indicator(n)) for n in names]
+        return super().build_features(series, tables).select("*", *dummies)
 
 
 # --------------------------------------------------------------------------
@@ -646,7 +664,7 @@ class SegmentRun(ForecastRun):
 
 def model_input_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     run = company_run(spark, folder)
-    return run.table().drop("features")
+    return run.matrix().drop("features")
 
 
 def fit_trend_ridge_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -735,8 +753,9 @@ def daily_revenue_cogs_forecast_job(spark: SparkSession, folder: str) -> DataFra
     run = company_run(spark, folder)
     forecast = run.forecast()
     write_forecast(forecast, f"{run.folder}/forecast")
-    write_report(run.holdout_metrics(), f"{run.folder}/metrics", "csv")
-    run.write_best_settings()
+    if run.can_learn():
+        write_report(run.holdout_metrics(), f"{run.folder}/metrics", "csv")
+        run.write_best_settings()
     return forecast.select(DATE, *[(F.rint(F.col(t) * 100) / 100).alias(t)
                                    for t in run.config.targets])
 
