@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
 # coalescing, skew-join splitting and broadcast conversion from measured
@@ -74,3 +74,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    What follows starts from the written table, also after an executor is lost, instead of
+    computing ``df`` again each time it is used.
+    """
+    spark = df.sparkSession
+    path = f"{job_folder(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
