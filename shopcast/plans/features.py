@@ -61,10 +61,10 @@ def attach(spine: DataFrame, block: DataFrame, date: str = DATE,
            keys: Sequence[str] = ()) -> DataFrame:
     """Left-join a block (one row per key and date) to the spine.
 
-    Per-day blocks passed here with a broadcast hint hold one row per
-    calendar day, so their size is bounded by the date range, not the data.
+    A block without keys holds one row per calendar day, so its size is bounded
+    by the date range, not the data, and it is broadcast.
     """
-    return spine.join(block, [*keys, date], "left")
+    return spine.join(block if keys else F.broadcast(block), [*keys, date], "left")
 
 
 # --------------------------------------------------------------------------
@@ -173,7 +173,7 @@ def traffic_features(spine: DataFrame, traffic: DataFrame,
     w2 = series_window([], date)
     block = lagged.select(date, *names,
                           *[trailing_mean(F.col(c), 7, w2).alias(f"{c}_roll7") for c in names])
-    return attach(spine, F.broadcast(block), date)
+    return attach(spine, block, date)
 
 
 def daily_source_sessions(traffic: DataFrame,
@@ -188,32 +188,40 @@ def daily_source_sessions(traffic: DataFrame,
 # Reviews and reviewer geography
 # --------------------------------------------------------------------------
 
-def daily_review_stats(reviews: DataFrame) -> DataFrame:
-    """Per review day: mean rating, non-NULL ratings, share rated 1 or 2."""
+def daily_review_stats(reviews: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per review day (and ``keys``): mean rating, non-NULL ratings, share rated 1 or 2."""
     n = F.count("rating")
-    return reviews.groupBy("review_date").agg(
+    return reviews.groupBy(*keys, "review_date").agg(
         F.avg("rating").alias("avg_rating"),
         n.alias("ratings"),
         (F.count_if(F.col("rating") <= 2) / F.greatest(n, F.lit(1))).cast("double")
         .alias("low_rate"))
 
 
-def review_features(spine: DataFrame, reviews: DataFrame, date: str = DATE) -> DataFrame:
+def review_features(spine: DataFrame, reviews: DataFrame, date: str = DATE,
+                    keys: Sequence[str] = ()) -> DataFrame:
     """Previous review day's rating level, volume and low-rating rate, smoothed
-    over 7 review days. Missing rating columns take the mean of all ratings."""
-    daily = daily_review_stats(reviews).withColumnRenamed("review_date", date)
-    w = series_window([], date)
-    lagged = daily.select(date,
+    over 7 review days. Missing rating columns take the mean of all ratings.
+
+    With ``keys`` (columns of both tables) each group counts its own reviews only.
+    """
+    daily = daily_review_stats(reviews, keys).withColumnRenamed("review_date", date)
+    w = series_window(keys, date)
+    lagged = daily.select(*keys, date,
                           lag(F.col("avg_rating"), 1, w).alias("rev_avg_rating_lag1"),
                           _dbl(lag(F.col("ratings"), 1, w)).alias("rev_count_lag1"),
                           lag(F.col("low_rate"), 1, w).alias("_low_lag1"))
     block = lagged.select(
-        date, "rev_avg_rating_lag1", "rev_count_lag1",
+        *keys, date, "rev_avg_rating_lag1", "rev_count_lag1",
         trailing_mean(F.col("rev_avg_rating_lag1"), 7, w).alias("rev_avg_rating_7d"),
         trailing_sum(F.col("rev_count_lag1"), 7, w).alias("rev_count_roll7"),
         trailing_mean(F.col("_low_lag1"), 7, w).alias("rev_low_rating_rate7d"))
-    all_ratings_mean = reviews.agg(F.avg("rating")).scalar()
-    joined = attach(spine, F.broadcast(block), date)
+    joined = attach(spine, block, date, keys)
+    if keys:
+        joined = joined.join(reviews.groupBy(*keys).agg(F.avg("rating").alias("_mean")), list(keys), "left")
+        all_ratings_mean = F.col("_mean")
+    else:
+        all_ratings_mean = reviews.agg(F.avg("rating")).scalar()
     return joined.select(
         *spine.columns,
         F.coalesce("rev_avg_rating_lag1", all_ratings_mean).alias("rev_avg_rating_lag1"),
@@ -269,7 +277,7 @@ def geography_features(spine: DataFrame, reviews: DataFrame, shoppers: DataFrame
                           trailing_mean(F.col("geo_hhi_lag1"), 7, w).alias("geo_hhi_7d"),
                           "geo_top_region_share_lag1", "geo_n_active_regions_lag1",
                           "geo_top_city_share_lag1", "geo_is_top_city_dominant_lag1")
-    joined = attach(spine, F.broadcast(block), date)
+    joined = attach(spine, block, date)
     share = F.lit(SHARE_DEFAULT)
     return joined.select(
         *spine.columns,
@@ -320,7 +328,7 @@ def shipment_features(spine: DataFrame, shipments: DataFrame, date: str = DATE)
         trailing_mean(F.col("ship_avg_delivery_days_lag1"), 7, w).alias("ship_avg_delivery_days_7d"),
         trailing_mean(F.col("_std_lag1"), 7, w).alias("ship_delivery_std_7d"),
         "ship_avg_fee_lag1", "ship_count_lag1")
-    joined = attach(spine, F.broadcast(block), date)
+    joined = attach(spine, block, date)
     ws = series_window([], date)
     filled = [F.coalesce(forward_fill(F.col(c), ws), F.lit(DELIVERY_DAYS_DEFAULT)).alias(c)
               for c in ("ship_avg_delivery_days_lag1", "ship_avg_delivery_days_7d",
@@ -334,27 +342,28 @@ def shipment_features(spine: DataFrame, shipments: DataFrame, date: str = DATE)
 # Returns
 # --------------------------------------------------------------------------
 
-def daily_return_totals(returns: DataFrame) -> DataFrame:
-    """Per return day: return rows, refunds (exact, 0 when all NULL), quantity."""
-    return returns.groupBy("return_date").agg(
+def daily_return_totals(returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per return day (and ``keys``): return rows, refunds (exact, 0 when all NULL), quantity."""
+    return returns.groupBy(*keys, "return_date").agg(
         F.count(F.lit(1)).alias("returns"),
         F.coalesce(F.sum(F.col("refund_amount").cast(MONEY)), F.lit(0).cast(MONEY))
         .cast("decimal(38,2)").alias("refund"),
         F.sum("return_quantity").cast("long").alias("quantity"))
 
 
-def return_features(spine: DataFrame, returns: DataFrame, date: str = DATE) -> DataFrame:
-    """Previous return day's count and refunds, with 7- and 30-row sums."""
-    daily = daily_return_totals(returns).withColumnRenamed("return_date", date)
-    w = series_window([], date)
-    lagged = daily.select(date,
+def return_features(spine: DataFrame, returns: DataFrame, date: str = DATE,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Previous return day's count and refunds, with 7- and 30-row sums, of each group of ``keys``."""
+    daily = daily_return_totals(returns, keys).withColumnRenamed("return_date", date)
+    w = series_window(keys, date)
+    lagged = daily.select(*keys, date,
                           _dbl(lag(F.col("returns"), 1, w)).alias("ret_count_lag1"),
                           _dbl(lag(F.col("refund"), 1, w)).alias("ret_refund_lag1"))
-    block = lagged.select(date, "ret_count_lag1", "ret_refund_lag1",
+    block = lagged.select(*keys, date, "ret_count_lag1", "ret_refund_lag1",
                           trailing_sum(F.col("ret_count_lag1"), 7, w).alias("ret_count_roll7"),
                           trailing_sum(F.col("ret_count_lag1"), 30, w).alias("ret_count_roll30"),
                           trailing_sum(F.col("ret_refund_lag1"), 30, w).alias("ret_refund_roll30"))
-    joined = attach(spine, F.broadcast(block), date)
+    joined = attach(spine, block, date, keys)
     cols = ["ret_count_lag1", "ret_refund_lag1", "ret_count_roll7", "ret_count_roll30",
             "ret_refund_roll30"]
     return joined.select(*spine.columns, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols])
@@ -423,7 +432,7 @@ def promotion_features(spine: DataFrame, promos: DataFrame, date: str = DATE) ->
         .alias("promo_has_percentage"),
         F.max(F.when(F.col("promo_type") == "fixed", 1).otherwise(0)).cast("int")
         .alias("promo_has_fixed"))
-    joined = attach(spine, F.broadcast(per_day), date)
+    joined = attach(spine, per_day, date)
     none_active = F.col("promo_n_active").isNull()
     out = []
     for c in PROMOTION_COLUMNS:
@@ -463,28 +472,50 @@ def snapshot_stock_totals(snapshots: DataFrame) -> DataFrame:
         F.countDistinct("product_id").alias("n_products"))
 
 
-def monthly_snapshot_totals(snapshots: DataFrame) -> DataFrame:
-    """Totals of each month's latest snapshot date, keyed by that month."""
-    per_date = snapshots.groupBy("snapshot_date").agg(
+def monthly_snapshot_totals(snapshots: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Totals of each month's latest snapshot date, by ``keys`` and that month."""
+    per_date = snapshots.groupBy(*keys, "snapshot_date").agg(
         *[_dbl(F.sum(src)).alias(name) for name, src in INVENTORY_SUMS + INVENTORY_FLAGS],
         *[F.avg(src).alias(name) for name, src in INVENTORY_MEANS])
     month = F.trunc("snapshot_date", "month")
     latest = (per_date.withColumn("snapshot_month", month)
               .withColumn("_latest", F.max("snapshot_date").over(
-                  Window.partitionBy("snapshot_month")))
+                  Window.partitionBy(*keys, "snapshot_month")))
               .where(F.col("snapshot_date") == F.col("_latest")))
-    return latest.select("snapshot_month", *INVENTORY_COLUMNS)
+    return latest.select(*keys, "snapshot_month", *INVENTORY_COLUMNS)
 
 
-def inventory_features(spine: DataFrame, snapshots: DataFrame, date: str = DATE) -> DataFrame:
-    """Each day gets the totals of the previous calendar month's latest snapshot."""
-    monthly = monthly_snapshot_totals(snapshots).select(
-        F.add_months("snapshot_month", 1).alias("_month"), *INVENTORY_COLUMNS)
+def inventory_features(spine: DataFrame, snapshots: DataFrame, date: str = DATE,
+                       keys: Sequence[str] = ()) -> DataFrame:
+    """Each day gets the totals of the previous calendar month's latest snapshot, of each group of ``keys``."""
+    monthly = monthly_snapshot_totals(snapshots, keys).select(
+        *keys, F.add_months("snapshot_month", 1).alias("_month"), *INVENTORY_COLUMNS)
     keyed = spine.withColumn("_month", F.trunc(date, "month"))
-    joined = keyed.join(F.broadcast(monthly), "_month", "left")
+    joined = attach(keyed, monthly, "_month", keys)
     return joined.select(*spine.columns, *INVENTORY_COLUMNS)
 
 
+# --------------------------------------------------------------------------
+# Returns, reviews and stock per segment
+# --------------------------------------------------------------------------
+
+def segment_side_features(dates: DataFrame, products: DataFrame, returns: DataFrame, reviews: DataFrame,
+                          snapshots: DataFrame, date: str = DATE) -> DataFrame:
+    """``return_features``, ``review_features`` and ``inventory_features`` of each product segment's
+    own products, for every date and segment, also where a segment has no such rows.
+
+    Rows of products outside the catalog drop out.
+    """
+    days = dates.agg(F.array_sort(F.collect_set(date))).scalar()  # at most one for each calendar day
+    spine = products.select("segment").distinct().select("segment", F.explode(days).alias(date))
+    segments = products.select("product_id", "segment")
+    out, keys = spine, ["segment"]
+    for block, rows in ((return_features, returns), (review_features, reviews), (inventory_features, snapshots)):
+        own = rows.drop("segment").join(segments, "product_id")
+        out = out.join(block(spine, own, date, keys), [*keys, date])
+    return out
+
+
 # --------------------------------------------------------------------------
 # Line revenue per segment
 # --------------------------------------------------------------------------
@@ -678,3 +709,10 @@ def daily_line_revenue_by_segment_job(spark: SparkSession, folder: str) -> DataF
 def daily_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_tables(spark, folder, SIDE_TABLES)
     return build_features(spark, _totals(spark, folder), tables)
+
+
+def segment_side_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each segment's own returns, reviews and stock tell about every day of the daily totals."""
+    t = load_tables(spark, folder, ["products", "return_lines", "product_reviews", "stock_snapshots"])
+    return segment_side_features(_dates(spark, folder), t["products"], t["return_lines"], t["product_reviews"],
+                                 t["stock_snapshots"])
