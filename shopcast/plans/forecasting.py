@@ -42,7 +42,7 @@ from shopcast.operators.recursion import horizon_days, mean_of_last, recursive_f
 from shopcast.operators.splits import (FORECAST_CUTOFF, HOLDOUT_END, HOLDOUT_START,
                                        expanding_folds, history_before, seeded_sample)
 from shopcast.plans.features import (SIDE_TABLES, build_features, daily_line_revenue_by_segment,
-                                     day_features, feature_columns)
+                                     day_features, feature_columns, segment_side_features)
 from shopcast.session import job_folder
 from shopcast.sources.tables import files_version, load_tables, write_forecast, write_report
 
@@ -440,13 +440,17 @@ class ForecastRun:
             self.series, tables_as_of(self.tables, self.config.cutoff), self.config.cutoff,
             self.config.horizon_end, "horizon-features"))
 
+    def future_features(self, dates: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """Features of days to come, by date and any of the keys."""
+        return day_features(self.spark, dates, tables, DATE, causal_holidays=True)
+
     def _future_day_features(self, history: DataFrame, tables: dict[str, DataFrame],
                              start: dt.date, end: dt.date, name: str) -> DataFrame:
         history_dates = history.select(DATE).distinct()
         horizon = horizon_days(history, [], DATE, start, end)
         dates = persist(history_dates.unionByName(horizon).distinct(), self.folder,
                         f"{name}-dates", 1)
-        feats = day_features(self.spark, dates, tables, DATE, causal_holidays=True)
+        feats = self.future_features(dates, tables)
         return persist(feats.where(F.col(DATE) >= F.lit(start)), self.folder, name)
 
     def _recursive(self, history: DataFrame, day_feats: DataFrame, start: dt.date,
@@ -458,10 +462,10 @@ class ForecastRun:
         names = self.feature_names()
         models = {(t, m): scorer(fitted(t, m), names) for t in targets for m in MODELS}
         weights = self.weight_map()
-        day_cols = [c for c in names if c in day_feats.columns]
-        horizon = day_feats.select(DATE, *day_cols)
+        by = [*(k for k in self.keys if k in day_feats.columns), DATE]
+        horizon = day_feats.select(*by, *[c for c in names if c in day_feats.columns])
         if self.keys:
-            horizon = horizon_days(history, self.keys, DATE, start, end).join(horizon, DATE)
+            horizon = horizon_days(history, self.keys, DATE, start, end).join(horizon, by)
         key_dummies = [c for c in names if c.startswith("series_")]
         predictor = ensemble_predictor(targets, names, models, weights, key_dummies, self.keys)
         out = recursive_forecast(history.select(*self.keys, DATE, *targets), horizon,
@@ -640,22 +644,33 @@ def segment_run(spark: SparkSession, folder: str,
     key = (spark.sparkContext.applicationId, files_version(spark, folder, names), config, "segment")
     with _RUNS_LOCK:
         if key not in _RUNS:
-            tables = load_tables(spark, folder, SIDE_TABLES)
+            tables = load_tables(spark, folder, [*SIDE_TABLES, "products"])
             series = segment_series(spark, folder)
             _RUNS[key] = SegmentRun(spark, series, tables, config, ["segment"], "segment-forecast")
         return _RUNS[key]
 
 
 class SegmentRun(ForecastRun):
-    """A many-series run; each series gets an indicator column so the pooled
-    trend and trees can learn series levels."""
+    """A many-series run over product segments. Each gets an indicator column, so that the
+    pooled trend and trees can learn its level, and the returns, reviews and stock of its
+    own products in place of the company's."""
 
     def build_features(self, series: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         names = self._once("names", lambda: [r[0] for r in self.series.select(self.keys[0]).distinct()
                                              .orderBy(self.keys[0]).collect()])
         dummies = [F.when(F.col(self.keys[0]) == n, 1.0).otherwise(0.0)
                    .alias(series_indicator(n)) for n in names]
-        return super().build_features(series, tables).select("*", *dummies)
+        return self.with_own_sides(super().build_features(series, tables), series, tables).select("*", *dummies)
+
+    def future_features(self, dates: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        return self.with_own_sides(super().future_features(dates, tables), dates, tables)
+
+    def with_own_sides(self, features: DataFrame, dates: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """``features`` (by segment and date, or by date) with each segment's own side features."""
+        sides = segment_side_features(dates, *[tables[name] for name in (
+            "products", "return_lines", "product_reviews", "stock_snapshots")])
+        by = [c for c in ("segment", DATE) if c in features.columns]
+        return features.drop(*[c for c in sides.columns if c not in by]).join(sides, by)
 
 
 # --------------------------------------------------------------------------

@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shopcast.operators.boosting import TreeSettings
 from shopcast.operators.history import next_row_history
@@ -16,7 +17,7 @@ from shopcast.operators.models import (PRESET_B, HybridRegressor, assemble, fit_
                                        trend_prediction)
 from shopcast.plans import forecasting as fc
 from shopcast.plans.features import daily_spine, target_history
-from shopcast.sources.tables import read_table
+from shopcast.sources.tables import load_tables, read_table
 from tests.conftest import data_dir
 
 # Few trees: these tests look at what a run returns, not at how good its forecasts are.
@@ -148,6 +149,46 @@ def test_forecast_covers_every_day_of_the_horizon(spark):
     assert np.isfinite(values).all() and (values >= 0).all()
 
 
+def test_later_rows_never_change_a_forecast(spark):
+    """Made-up extreme rows from the forecast's first day on leave it as it is."""
+    config = fc.ForecastConfig(trials=1, folds=2, **SMALL)
+    tables = load_tables(spark, data_dir("sf0.001"), ["daily_totals", *fc.SIDE_TABLES])
+    later = dict(tables)
+    day = F.lit(config.cutoff)
+    later["product_reviews"] = tables["product_reviews"].unionByName(tables["product_reviews"].limit(500).withColumns(
+        {"review_date": day, "rating": F.lit(1)}))
+    later["shipments"] = tables["shipments"].unionByName(tables["shipments"].limit(500).withColumns(
+        {"ship_date": day, "delivery_date": F.lit(dt.date(2024, 1, 1)), "shipping_fee": F.lit(1e6)}))
+    later["daily_totals"] = tables["daily_totals"].unionByName(spark.createDataFrame(
+        [(config.cutoff, 1e9, 1e9)], "sale_date date, revenue double, cogs double"))
+    first, second = (fc.ForecastRun(spark, t["daily_totals"], t, config).forecast().toPandas().sort_values("sale_date")
+                     for t in (tables, later))
+    assert len(first) == 548
+    assert np.allclose(first[list(fc.TARGETS)].to_numpy(), second[list(fc.TARGETS)].to_numpy(), rtol=1e-9)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 306])
+def test_short_histories_are_continued(spark, rows):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = load_tables(spark, data_dir("sf0.001"), ["daily_totals", *fc.SIDE_TABLES])
+    tables["daily_totals"] = tables["daily_totals"].orderBy(F.desc("sale_date")).limit(rows)
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    forecast = fc.daily_revenue_cogs_forecast_job(spark, folder).toPandas()
+    assert len(forecast) == forecast["sale_date"].nunique() == 548
+    values = forecast[list(fc.TARGETS)].to_numpy()
+    assert np.isfinite(values).all() and (values >= 0).all() and (values > 0).any() == (rows > 0)
+
+
+def test_segments_are_forecast_with_their_own_sides(spark):
+    config = fc.ForecastConfig(targets=("revenue",), tune=False, folds=2, **SMALL)
+    run = fc.segment_run(spark, data_dir("sf0.001"), config)
+    segments = run.series.select("segment").distinct().count()
+    assert run.features().where("sale_date = '2020-05-05'").select("inv_stock_on_hand").distinct().count() > 1
+    forecast = run.forecast()
+    assert forecast.count() == 548 * segments and forecast.where("revenue IS NULL OR isnan(revenue)").count() == 0
+
+
 def test_run_is_shared_until_a_table_changes(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("daily_totals", *fc.SIDE_TABLES):
