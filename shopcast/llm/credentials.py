@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +22,72 @@ ENDPOINT = r"(?:https?|s3|ftps?|jdbc:[a-z]{2,12})://[A-Za-z0-9.-]+(?::[0-9]{1,5}
 SCOPE = 300
 
 
+SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
+#: Items that are worked on together in ``running``.
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states after each of ``items``, where ``step(state, item)`` gives the next state.
+
+    Each state is appended to an array, which copies it. So items go in blocks, whose
+    arrays stay short, and the time grows with the number of items.
+    """
+    def block(items: Column, done: Column, number: Column) -> Column:
+        before = F.element_at(F.element_at(done, -1), -1)
+        states = F.aggregate(F.slice(items, number * BLOCK + 1, BLOCK), F.array(before), lambda states, item: F.concat(
+            states, F.array(step(F.element_at(states, -1), item))))
+        return F.concat(done, F.array(F.slice(states, 2, BLOCK)))
+
+    def run(items: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+        done = F.aggregate(blocks, F.array(F.array(first)), lambda done, number: block(items, done, number))
+        return F.flatten(F.slice(done, 2, F.size(blocks)))
+
+    return bound(items, lambda items: F.when(F.size(items) > 0, run(items)).otherwise(F.slice(F.array(first), 1, 0)))
+
+
 def matches(text: Column, pattern: str, kind: str, value_group: int = 0, shortest: int = 0) -> Column:
-    """Leftmost non-overlapping matches as array<struct<start, rank, kind, end>>, in code
-    points. Matches whose ``value_group`` has fewer than ``shortest`` characters are dropped."""
+    """Leftmost non-overlapping matches as an array of SPAN, in code points. Matches whose
+    ``value_group`` has fewer than ``shortest`` characters are dropped."""
     regex = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, regex, F.lit(0)).alias("found"),
                          F.regexp_extract_all(text, regex, F.lit(value_group)).alias("value"))
 
-    def append(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["found"])
-        one = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                               F.lit(kind).alias("kind"), end.alias("end")))
-        counts = part["found"].isNotNull() & (F.char_length(part["value"]) >= shortest)
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(counts, F.concat(state["spans"], one)).otherwise(state["spans"]).alias("spans"))
+    def place(before: Column, part: Column) -> Column:
+        start = before["end"] + F.char_length(part["gap"])
+        return F.struct(
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+            (start + F.coalesce(F.char_length(part["found"]), F.lit(0))).alias("end"),
+            F.when(F.char_length(part["value"]) >= shortest, part["found"]).alias("value")).cast(SPAN)
+
+    first = F.struct(F.lit(0), F.lit(0), F.lit(kind), F.lit(0), F.lit(None)).cast(SPAN)
+    found = F.filter(running(parts, first, place), lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), append, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
 
+def near(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that one of ``others`` overlaps when widened by SCOPE on both sides.
 
-def near(span: Column, others: Column) -> Column:
-    """Whether one of ``others`` overlaps ``span`` widened by SCOPE on both sides."""
-    return F.exists(others, lambda o: (o["start"] <= span["end"] + SCOPE) & (o["end"] + SCOPE >= span["start"]))
+    An interval join by sweeping: in order of position, a span meets the furthest end of all
+    ``others`` that start before it ends.
+    """
+    state = f"struct<reach:int,span:{SPAN}>"
+    event = f"struct<place:int,late:int,reach:int,span:{SPAN}>"
+    events = F.array_sort(F.concat(
+        F.transform(others, lambda o: F.struct(o["start"], F.lit(0), o["end"], F.lit(None)).cast(event)),
+        F.transform(spans, lambda s: F.struct(s["end"] + SCOPE, F.lit(1), F.lit(None), s).cast(event))))
+    met = running(events, F.struct(F.lit(None), F.lit(None)).cast(state), lambda before, e: F.struct(
+        F.greatest(before["reach"], e["reach"]), e["span"]).cast(state))
+    linked = F.filter(met, lambda m: m["span"].isNotNull() & (m["reach"] + SCOPE >= m["span"]["start"]))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), F.transform(linked, lambda m: m["span"])).otherwise(
+        F.slice(spans, 1, 0))
 
 
 def find_credentials(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -69,13 +112,10 @@ def find_credentials(docs: DataFrame, text_col: str = "text") -> DataFrame:
                  matches(text, HEX, "hex")).alias(strong),
         matches(text, WEAK_KEY, "key").alias(keys), matches(text, ENDPOINT, "endpoint").alias(ends))
     access = F.filter(strong, lambda s: s["kind"] == "access")
-    linked_keys = F.filter(keys, lambda k: near(k, access))
-    secret = F.concat(F.filter(strong, lambda s: s["kind"] == "assign"), linked_keys)
-    linked_ends = F.filter(ends, lambda e: near(e, access) & near(e, secret))
-    everything = F.array_sort(F.concat(strong, linked_keys, linked_ends))
-    return found.select(*columns, F.transform(everything, lambda s: F.struct(
-        s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"),
-        F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"))).alias("secrets"))
+    linked = found.withColumn(keys, near(F.col(keys), access))
+    secret = F.concat(F.filter(strong, lambda s: s["kind"] == "assign"), F.col(keys))
+    linked = linked.withColumn(ends, near(near(F.col(ends), access), secret))
+    return linked.select(*columns, F.array_sort(F.concat(strong, keys, ends)).alias("secrets"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

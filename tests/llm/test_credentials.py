@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from shopcast.llm.credentials import SCOPE, find_credentials
 
@@ -41,3 +42,16 @@ def test_weak_parts_need_their_complement(spark):
     rows = spark.createDataFrame([(t,) for t in cases], "text string")
     assert {r.text: [s.kind for s in r.secrets] for r in find_credentials(rows).collect()} == cases
     assert find_credentials(rows.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_matches_of_a_text(spark):
+    """Made-up credentials: four times as many take about four times as long, not sixteen."""
+    def seconds(n):
+        text = " ".join(f"AKIA{'A' * 16} {i:040d} https://h{i}.example" for i in range(n))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        began = time.perf_counter()
+        assert len(find_credentials(docs).first().secrets) >= 2 * n
+        return time.perf_counter() - began
+
+    seconds(10)
+    assert seconds(12_000) < 8 * max(seconds(3_000), 0.5)
