@@ -279,13 +279,11 @@ ORDER BY avg_payment_value DESC, installments ASC LIMIT 1
 def top_age_group(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Age group with the most distinct orders per distinct ordering shopper."""
     ages = shoppers.where(F.col("age_group").isNotNull()).select("shopper_id", "age_group")
-    # Distinct (shopper, order) pairs first: copies of an order row collapse
-    # map-side before the join, so a hot shopper's copies never travel.
-    pairs = orders.select("shopper_id", "order_id").distinct()
-    joined = pairs.join(ages, "shopper_id")
-    per_group = joined.groupBy("age_group").agg(
-        (F.countDistinct("order_id") / F.countDistinct("shopper_id")).cast("double")
-        .alias("orders_per_shopper"))
+    # Orders are counted per shopper before the join, so every shopper is one row there.
+    counts = (orders.select("shopper_id", "order_id").distinct()
+              .groupBy("shopper_id").agg(F.count(F.lit(1)).alias("orders")))
+    per_group = counts.join(ages, "shopper_id").groupBy("age_group").agg(
+        (F.sum("orders") / F.count(F.lit(1))).cast("double").alias("orders_per_shopper"))
     return per_group.orderBy(F.desc("orders_per_shopper"), F.asc("age_group")).limit(1)
 
 
@@ -330,23 +328,22 @@ GROUP BY ALL
 
 def _home_zip_order_revenue(orders: DataFrame, shoppers: DataFrame, regions: DataFrame,
                             lines: DataFrame) -> DataFrame:
-    """Joined rows of orders delivered to the shopper's home zip, with line revenue.
+    """Line revenue by region and month of orders delivered to the shopper's home zip.
 
-    Lines are summed per order first (revenue is unit_price + unit_price per
-    line, as the original report computed it), so the fact table shrinks to
-    one row per order before any join; each order row and each region listing
-    of its zip then multiplies that order's sum exactly as the row-level join
-    would.
+    Revenue is unit_price + unit_price per line. Lines are summed per order, and
+    orders per shopper, zip and month, before they meet the shoppers, so a shopper
+    with very many orders is a few rows there. Each order row and each region
+    listing of its zip counts, as in a join of the rows themselves.
     """
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.col("unit_price").cast(MONEY) + F.col("unit_price").cast(MONEY))
         .alias("line_revenue"))
     homes = shoppers.select("shopper_id", F.col("zip").alias("home_zip"))
-    o = orders.select("order_id", "shopper_id", "zip", "order_date")
-    matched = (o.join(homes, "shopper_id")
-               .where(F.col("zip") == F.col("home_zip")))
-    with_region = matched.join(regions.select("zip", "region"), "zip")
-    return with_region.join(per_order, "order_id")
+    o = orders.select("order_id", "shopper_id", "zip", F.trunc("order_date", "month").alias("order_month"))
+    per_shopper = (o.join(per_order, "order_id").groupBy("shopper_id", "zip", "order_month")
+                   .agg(F.sum("line_revenue").cast("decimal(38,2)").alias("line_revenue")))
+    matched = per_shopper.join(homes, "shopper_id").where(F.col("zip") == F.col("home_zip"))
+    return matched.join(regions.select("zip", "region"), "zip")
 
 
 def revenue_by_region(orders: DataFrame, shoppers: DataFrame, regions: DataFrame,
@@ -373,7 +370,7 @@ def region_revenue_by_month(orders: DataFrame, shoppers: DataFrame, regions: Dat
                             lines: DataFrame) -> DataFrame:
     """As :func:`revenue_by_region`, per region and order month."""
     joined = _home_zip_order_revenue(orders, shoppers, regions, lines)
-    return (joined.groupBy("region", F.trunc("order_date", "month").alias("order_month"))
+    return (joined.groupBy("region", "order_month")
             .agg(F.sum("line_revenue").cast("decimal(38,2)").alias("revenue")))
 
 

@@ -232,24 +232,24 @@ def review_features(spine: DataFrame, reviews: DataFrame, date: str = DATE,
 
 
 def review_regions(reviews: DataFrame, shoppers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each review with its shopper's home region; a zip listed twice takes its
-    smallest region name, and anything unmatched is ``Unknown``."""
+    """(review_date, region, n): reviews by their shoppers' home region. A zip listed twice
+    takes its smallest region name, and anything unmatched is ``Unknown``. Reviews are counted
+    per day and shopper before the join."""
     zip_region = regions.groupBy("zip").agg(F.min("region").alias("region"))
     # No hint: the zip list has no stated bound, so adaptive execution
     # broadcasts it only when its measured size is under the threshold.
     homes = shoppers.select("shopper_id", "zip").join(zip_region, "zip", "left")
-    tagged = reviews.select("review_date", "shopper_id").join(
-        homes.select("shopper_id", "region"), "shopper_id", "left")
-    return tagged.select("review_date",
-                         F.coalesce("region", F.lit(UNKNOWN_REGION)).alias("region"))
+    counts = reviews.groupBy("review_date", "shopper_id").agg(F.count(F.lit(1)).alias("n"))
+    tagged = counts.join(homes.select("shopper_id", "region"), "shopper_id", "left")
+    return tagged.groupBy("review_date", F.coalesce("region", F.lit(UNKNOWN_REGION)).alias("region")).agg(
+        F.sum("n").alias("n"))
 
 
 def daily_region_concentration(reviews: DataFrame, shoppers: DataFrame,
                                regions: DataFrame) -> DataFrame:
     """Per review day: Herfindahl index of reviewer regions, the top region's
     share, the number of regions and the share of the two largest cities."""
-    per_region = (review_regions(reviews, shoppers, regions)
-                  .groupBy("review_date", "region").agg(F.count(F.lit(1)).alias("n")))
+    per_region = review_regions(reviews, shoppers, regions)
     total = F.sum("n")
     return per_region.groupBy("review_date").agg(
         _dbl(F.sum(F.col("n") * F.col("n")) / (total * total)).alias("hhi"),

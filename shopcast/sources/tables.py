@@ -43,14 +43,17 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str],
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             date_cols: Iterable[str] = ()) -> DataFrame:
+             date_cols: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
     """A CSV export with a header.
 
+    Quoted fields may hold line breaks. For files known to have none, ``multi_line=False``
+    lets several tasks share a large file.
+
     With a declared ``schema`` the reader parses every column directly (dates
     as ``yyyy-MM-dd``, timestamps as ISO text, empty fields as NULL). Without
     one, types are inferred and the named ``date_cols`` are parsed afterwards.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"').option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
@@ -66,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def load_csv_folder(spark: SparkSession, folder: str,
                     schemas: dict[str, T.StructType] | None = None,
-                    register: bool = True) -> dict[str, DataFrame]:
+                    register: bool = True, multi_line: bool = True) -> dict[str, DataFrame]:
     """Every ``*.csv`` directly inside ``folder`` (not recursive), named by file stem.
 
     Known tables use their declared schema; unknown files are inferred. Each
@@ -83,7 +86,7 @@ def load_csv_folder(spark: SparkSession, folder: str,
     tables = {}
     for stem in stems:
         path = f"{folder.rstrip('/')}/{stem}.csv"
-        tables[stem] = read_csv(spark, path, schemas.get(stem))
+        tables[stem] = read_csv(spark, path, schemas.get(stem), multi_line=multi_line)
         if register:
             tables[stem].createOrReplaceTempView(stem)
     return tables
