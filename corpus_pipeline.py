@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the
-columns of ``docs``; the last returns token ids. ``run`` writes each stage's result to the
+columns of ``docs``, also those that are named like columns of the operators; the last
+returns token ids. Empty tables go through as empty tables. ``run`` writes each stage's result to the
 shared checkpoint folder and reads it again, so a lost executor costs one stage at most.
 """
 
@@ -36,7 +37,10 @@ def recognise_language(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts keep the document with the largest id."""
+    """Of equal texts keep the document with the largest id, or any if none has an id.
+
+    A null text equals the empty text.
+    """
     return content_sort_dedup(docs, keep="largest").where("kept").select(docs.columns)
 
 
@@ -57,7 +61,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take sources in proportion to their weights; documents can come twice or in part."""
+    """Take sources in proportion to their weights; documents can come twice or in part.
+
+    Documents without words are not taken. Those without a source are one source, the last.
+    """
     size = free_name(docs, "size")
     mixed = mix_sources(docs.withColumn(size, word_count("text")), weights=(5, 2, 1), size_col=size)
     return mixed_texts(mixed, size_col=size).withColumn(
@@ -65,7 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return encode_texts(docs, default_model()).select("doc_id", "lang", "source", "ids", "round_trip")
 
 
