@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.plans.sql import statement
@@ -72,3 +72,41 @@ PROMOTION_RESULTS_SQL = statement("promotion_results")
 def promotion_results_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder, ["order_lines", "shop_orders", "promos"])
     return promotion_results(t["order_lines"], t["shop_orders"], t["promos"])
+
+
+def order_profit(orders: DataFrame, lines: DataFrame, products: DataFrame, returns: DataFrame,
+                 shipments: DataFrame) -> DataFrame:
+    """What each order earned after discounts, cost of goods and refunds; shipping fees stand beside.
+
+    Every table is summed per order before it meets the orders, and lines per order and product
+    before they meet the catalog. Lines without a known cost add none and are counted.
+    """
+    discount = F.col("discount_amount").cast(MONEY)
+    per_product = lines.groupBy("order_id", "product_id").agg(
+        F.sum(F.col("quantity") * F.col("unit_price").cast(MONEY) - discount).alias("net"),
+        F.sum("quantity").cast("long").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    costs = products.where(F.col("cogs").isNotNull()).select("product_id", F.col("cogs").cast(MONEY).alias("cogs"))
+    sold = per_product.join(costs, "product_id", "left").groupBy("order_id").agg(
+        F.sum("net").alias("net_revenue"), F.sum(F.col("quantity") * F.col("cogs")).alias("cost"),
+        F.sum(F.when(F.col("cogs").isNull(), F.col("lines"))).alias("lines_without_cost"))
+    refunds = returns.groupBy("order_id").agg(F.sum(F.col("refund_amount").cast(MONEY)).alias("refunds"))
+    fees = shipments.groupBy("order_id").agg(F.sum(F.col("shipping_fee").cast(MONEY)).alias("shipping_fees"))
+    out = orders.select("order_id", "order_date", "order_status").dropDuplicates(["order_id"])
+    for part in (sold, refunds, fees):
+        out = out.join(part, "order_id", "left")
+
+    def money(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,2)")
+
+    return out.select("order_id", "order_date", "order_status", money("net_revenue").alias("net_revenue"),
+                      money("cost").alias("cost"), F.coalesce("lines_without_cost", F.lit(0)).alias("lines_without_cost"),
+                      money("refunds").alias("refunds"), money("shipping_fees").alias("shipping_fees"),
+                      (money("net_revenue") - money("cost") - money("refunds")).cast("decimal(38,2)").alias("profit"))
+
+
+ORDER_PROFIT_SQL = statement("order_profit")
+
+
+def order_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder, ["shop_orders", "order_lines", "products", "return_lines", "shipments"])
+    return order_profit(t["shop_orders"], t["order_lines"], t["products"], t["return_lines"], t["shipments"])

@@ -15,6 +15,7 @@ from tests.conftest import data_dir, duck_for
 CASES = [
     (sales.products_bought_together_job, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (sales.promotion_results_job, sales.PROMOTION_RESULTS_SQL),
+    (sales.order_profit_job, sales.ORDER_PROFIT_SQL),
     (retention.first_order_cohorts_job, retention.FIRST_ORDER_COHORTS_SQL),
     (references.reference_check_job, references.REFERENCE_CHECK_SQL),
 ]
