@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -17,8 +18,14 @@ from shopcast.llm.components import connected_components
 
 #: Fingerprints sampled to choose vantage points and radii. All of them are indexed.
 TREE_SAMPLE = 20_000
-#: Fingerprints that a leaf of a tree holds on average.
+#: Fingerprints that a leaf holds on average, once its task has split it.
 LEAF_SIZE = 400
+#: Levels that tasks share, at most. Trees then stay small, however many fingerprints there are.
+SHARED_DEPTH = 10
+#: Runs of bits that the fingerprints are cut into. There is a tree for each pair of them.
+BLOCKS = 6
+#: Close fingerprints that one task compares with their leaf.
+HOT_ROWS = 50_000
 
 
 def simhash(texts: list[bytes], words: int) -> np.ndarray:
@@ -116,10 +123,16 @@ class VantageTree:
         return rows, nodes - (2 ** self.depth - 1)
 
 
-def block_masks(blocks: int) -> list[int]:
-    """The 64 bits in ``blocks`` runs of nearly equal length."""
+def pair_masks(blocks: int) -> list[int]:
+    """The bits of each pair out of ``blocks`` runs of nearly equal length."""
     cuts = [64 * i // blocks for i in range(blocks + 1)]
-    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [a | b for a, b in combinations([(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])], 2)]
+
+
+def pair_reach(bits: int, blocks: int) -> int:
+    """Bits that the two most similar blocks differ in, at most, if ``bits`` differ in all."""
+    least = bits // blocks
+    return least + (bits - least) // (blocks - 1)
 
 
 def spanning_links(homes: np.ndarray, guests: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,48 +162,86 @@ def spanning_links(homes: np.ndarray, guests: np.ndarray, bits: int) -> tuple[np
     return nodes[linked], nodes[label[linked]]
 
 
-def near_links(prints: DataFrame, bits: int, trees: int = 3) -> DataFrame:
+def leaf_links(homes: np.ndarray, guests: np.ndarray, bits: int, mask: np.uint64, reach: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ``homes`` and ``guests`` that lie within ``reach`` on the bits of ``mask``.
+
+    A large leaf is split further by a tree of its own, so few of its pairs are compared.
+    """
+    depth = int(np.log2(max(1, len(guests) // LEAF_SIZE)))
+    tree = VantageTree.grow(guests, int(mask), reach, depth, np.random.default_rng(7))
+    (at, leaf), (near, near_leaf) = tree.leaves(homes, 0), tree.leaves(guests, reach)
+    own, other = np.argsort(leaf, kind="stable"), np.argsort(near_leaf, kind="stable")
+    at, leaf, near, near_leaf = at[own], leaf[own], near[other], near_leaf[other]
+    found = [spanning_links(homes[at[slice(*np.searchsorted(leaf, (one, one + 1)))]],
+                            guests[near[slice(*np.searchsorted(near_leaf, (one, one + 1)))]], bits)
+             for one in np.unique(leaf)]
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (homes[:0], homes[:0])
+
+
+def hot_parts(tree: VantageTree, sample: np.ndarray, count: int) -> np.ndarray:
+    """Tasks for each leaf of ``tree``: several where many fingerprints agree on the tree's bits.
+
+    No tree over these bits can split such a group of near copies.
+    """
+    parts = np.ones(2 ** tree.depth, dtype=np.int64)
+    values, copies = np.unique(sample & tree.mask, return_counts=True)
+    hot = copies >= 10  # fewer may be chance
+    rows, leaf = tree.leaves(values[hot], 0)
+    np.maximum.at(parts, leaf, np.ceil(copies[hot][rows] * (count / len(sample) / HOT_ROWS)).astype(np.int64))
+    return parts
+
+
+def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``bits`` of each other.
 
     ``prints`` has one distinct fingerprint a row in ``print``. Random fingerprints
     lie about 32 bits apart, give or take 4, so a tree over all 64 bits could hardly
-    prune at a distance of 4. Each of ``trees`` trees therefore covers one block of
-    the bits: fingerprints within ``bits`` differ by at most bits // trees in one
-    block, and that tree, searched with this smaller reach, finds the pair. Every
+    prune at a distance of 4. Each tree therefore covers two of BLOCKS blocks of the
+    bits: fingerprints within ``bits`` differ by at most ``pair_reach`` in one such
+    pair of blocks, and that tree, searched with this smaller reach, finds them. Every
     fingerprint goes to its home leaf and, as a guest, to the leaves whose boundary
-    its reach overlaps; whole fingerprints are compared there.
+    its reach overlaps; whole fingerprints are compared there. Up to 4 bits the reach
+    is 0, so a fingerprint is sent once to each tree, however many there are. The
+    homes of a leaf with a large group of near copies are dealt to several tasks.
     """
     count = prints.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, count) / LEAF_SIZE))))
+    depth = min(SHARED_DEPTH, max(0, int(np.ceil(np.log2(max(1, count) / LEAF_SIZE)))))
     rate = min(1.0, 1.2 * TREE_SAMPLE / max(1, count))
     sample = prints.select("print").sample(rate, seed=7).limit(2 * TREE_SAMPLE).toPandas()["print"]
     sample = np.sort(sample.to_numpy(dtype=np.int64)).view(np.uint64)
     if not len(sample):
         depth, sample = 0, np.zeros(1, dtype=np.uint64)
-    rng = np.random.default_rng(7)
-    grown = [VantageTree.grow(sample, mask, bits // trees, depth, rng) for mask in block_masks(trees)]
+    rng, reach = np.random.default_rng(7), pair_reach(bits, BLOCKS)
+    trees = [VantageTree.grow(sample, mask, reach, depth, rng) for mask in pair_masks(BLOCKS)]
+    parts = [hot_parts(tree, sample, count) for tree in trees]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             for at in range(0, len(values), 20_000):
                 own = values[at:at + 20_000]
-                for number, tree in enumerate(grown):
+                for number, tree in enumerate(trees):
                     home = np.zeros(len(own), dtype=np.int64)
                     rows, leaf = tree.leaves(own, 0)
                     home[rows] = leaf
-                    rows, leaf = tree.leaves(own, tree.reach)
+                    rows, leaf = tree.leaves(own, reach)
+                    tasks = parts[number][leaf]
+                    part = np.arange(tasks.sum()) - np.repeat(np.cumsum(tasks) - tasks, tasks)
+                    rows, leaf, tasks = np.repeat(rows, tasks), np.repeat(leaf, tasks), np.repeat(tasks, tasks)
+                    at_home = (home[rows] == leaf) & (own[rows] % tasks.astype(np.uint64) == part.astype(np.uint64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(leaf * trees + number), pa.array(own[rows].view(np.int64)),
-                         pa.array(home[rows] == leaf)], names=["leaf", "print", "home"])
+                        [pa.array(leaf * len(trees) + number), pa.array(part), pa.array(own[rows].view(np.int64)),
+                         pa.array(at_home)], names=["leaf", "part", "print", "home"])
 
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, leaf: pd.DataFrame) -> pd.DataFrame:
         values = leaf["print"].to_numpy(dtype=np.int64).view(np.uint64)
-        a, b = spanning_links(values[leaf["home"].to_numpy(dtype=bool)], values, bits)
+        a, b = leaf_links(values[leaf["home"].to_numpy(dtype=bool)], values, bits,
+                          trees[key[0] % len(trees)].mask, reach)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (prints.select("print").mapInArrow(route, "leaf long, print long, home boolean")
-            .groupBy("leaf").applyInPandas(search, "a long, b long"))
+    return (prints.select("print").mapInArrow(route, "leaf long, part long, print long, home boolean")
+            .groupBy("leaf", "part").applyInPandas(search, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int, bits: int, id_col: str = "doc_id",

@@ -3,7 +3,8 @@ import pytest
 import xxhash
 
 from shopcast.llm.components import connected_components
-from shopcast.llm.simhash import VantageTree, block_masks, near_duplicates, near_links, simhash
+from shopcast.llm.simhash import (VantageTree, leaf_links, near_duplicates, near_links, pair_masks, pair_reach,
+                                   simhash)
 
 
 def plain_simhash(text, words):
@@ -41,15 +42,35 @@ def test_tree_reaches_every_close_point():
     rng = np.random.default_rng(1)
     points = rng.integers(0, 2 ** 64, 3000, dtype=np.uint64)
     near = points ^ (np.uint64(1) << rng.integers(0, 21, 3000, dtype=np.uint64))
-    tree = VantageTree.grow(points[:500], block_masks(3)[0], 1, 5, rng)
+    tree = VantageTree.grow(points[:500], (1 << 21) - 1, 1, 5, rng)
     home = dict(zip(*(x.tolist() for x in tree.leaves(near, 0))))
     reached = set(zip(*(x.tolist() for x in tree.leaves(points, 1))))
     assert all((row, leaf) in reached for row, leaf in home.items())
     assert len(reached) < 0.5 * 3000 * 2 ** 5
 
 
-def test_links_connect_what_brute_force_connects(spark, monkeypatch):
+def test_close_fingerprints_agree_on_a_pair_of_blocks():
+    rng = np.random.default_rng(4)
+    assert [pair_reach(bits, 6) for bits in (0, 4, 5, 6, 12)] == [0, 0, 1, 2, 4]
+    for bits in range(13):
+        for _ in range(200):
+            change = sum(1 << int(bit) for bit in rng.choice(64, bits, replace=False))
+            assert min((change & mask).bit_count() for mask in pair_masks(6)) <= pair_reach(bits, 6)
+
+
+def test_a_large_leaf_is_split():
+    """Each of 40,000 fingerprints finds its neighbour, which differs outside the tree's bits."""
+    rng = np.random.default_rng(5)
+    points = np.unique(rng.integers(0, 2 ** 64, 20_000, dtype=np.uint64))
+    both = np.concatenate((points, points ^ np.uint64(1 << 60)))
+    a, b = leaf_links(both, both, 4, np.uint64((1 << 21) - 1), 0)
+    assert set((a ^ b).tolist()) == {1 << 60} and len(np.unique(np.concatenate((a, b)))) == len(both)
+
+
+@pytest.mark.parametrize("bits,hot", [(4, 50_000), (4, 15), (6, 15)])
+def test_links_connect_what_brute_force_connects(spark, monkeypatch, bits, hot):
     monkeypatch.setattr("shopcast.llm.simhash.LEAF_SIZE", 20)
+    monkeypatch.setattr("shopcast.llm.simhash.HOT_ROWS", hot)
     rng = np.random.default_rng(2)
     values = set(map(int, rng.integers(0, 2 ** 64, 300, dtype=np.uint64)))
     for v in list(values)[:60]:  # chains of close fingerprints
@@ -57,9 +78,10 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch):
             for bit in rng.choice(64, rng.integers(1, 6), replace=False):
                 v ^= 1 << int(bit)
             values.add(v)
+    values |= {12345 ^ 1 << i for i in range(64)}  # a group of near copies
     signed = [v - 2 ** 64 if v >= 2 ** 63 else v for v in values]
-    expected = components(signed, lambda a, b: a != b and ((a ^ b) % 2 ** 64).bit_count() <= 4)
-    found = near_links(spark.createDataFrame([(v,) for v in signed], "print long"), 4)
+    expected = components(signed, lambda a, b: a != b and ((a ^ b) % 2 ** 64).bit_count() <= bits)
+    found = near_links(spark.createDataFrame([(v,) for v in signed], "print long"), bits)
     got = dict(map(tuple, connected_components(found).collect()))
     assert {v: got.get(v, v) for v in signed} == expected
 
