@@ -21,8 +21,8 @@ from shopcast.session import checkpoint_root
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
 PAGE = "urn:page:"
-#: Records in a file, at most: files are read whole.
-RECORDS_PER_FILE = 10_000
+#: Bytes of a file that is written, unless one record takes more: files are read whole.
+FILE_BYTES = 64 << 20
 FOUND = ("archive string, offset long, length long, problem string, record_type string, record_id string, "
          "refers_to string, target_uri string, payload_bytes long, payload_digest string, payload binary")
 
@@ -56,7 +56,8 @@ def write_pages(pages: DataFrame, folder: str, shortest: int = 0, date: str = "2
     The payload is the html in UTF-8; null is empty. Of equal payloads of at least
     ``shortest`` bytes the page with the smallest id is written whole, and the others
     refer to it. Rows with that same id are all written whole, as are pages without an
-    id if no page with the payload has one. Other columns play no part.
+    id if no page with the payload has one. Other columns play no part. Files hold at most
+    FILE_BYTES, or one record.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html")).withColumn(
@@ -69,19 +70,28 @@ def write_pages(pages: DataFrame, folder: str, shortest: int = 0, date: str = "2
                    F.lit(False)).alias("revisits"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                members = []
-                for row in batch.slice(at, 256).to_pylist():
-                    record = page_record(row["page_id"], row["url"], row["html"], row["first"], row["revisits"], date)
-                    member = gzip.compress(record, 3, mtime=0)
-                    # The last byte of a member is 0 for fewer than 2^24 bytes; an empty member ends others so.
-                    members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
-
-    # The text writer puts each value's bytes and then the separator: here a member's last byte.
-    linked.mapInArrow(records, "member binary").select(F.col("member").cast("string")).write.option(
-        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                member = gzip.compress(page_record(row["page_id"], row["url"], row["html"], row["first"],
+                                                   row["revisits"], date), 3, mtime=0)
+                if members and size + len(member) > FILE_BYTES:
+                    yield archive(members)
+                    members, size = [], 0
+                members.append(member)
+                size += len(member)
+        if members:
+            yield archive(members)
+
+    def archive(members: list[bytes]) -> pa.RecordBatch:
+        # The last byte of a member is 0 for fewer than 2^24 bytes; an empty member ends others so.
+        content = b"".join(members if members[-1][-1] == 0 else [*members, gzip.compress(b"", mtime=0)])
+        return pa.RecordBatch.from_arrays([pa.array([memoryview(content)[:-1]], pa.binary())], names=["archive"])
+
+    # The text writer puts each value's bytes and then the separator: here an archive's last byte.
+    linked.mapInArrow(records, "archive binary").select(F.col("archive").cast("string")).write.option(
+        "lineSep", "\0").option("maxRecordsPerFile", 1).text(folder)
 
 
 @dataclass
@@ -194,7 +204,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     ``offset`` and ``length`` locate the record or the quarantined bytes in the archive.
     A revisit has the size and digest of the payload it refers to. Each file is read
-    whole by one task.
+    whole by one task; files that ``write_pages`` made are small enough for that.
     """
     kinds = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()),
                        ("problem", pa.string()), ("record_type", pa.string()), ("record_id", pa.string()),
@@ -223,6 +233,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     def number(column: str) -> Column:
         return F.expr(f"try_cast(replace({column}, '{PAGE}', '') as long)")
 
-    return read_archives(spark, archives, payloads=False).where("problem is null").select(
+    whole = F.when(F.col("problem").isNull(), F.col("record_id")).otherwise(
+        F.raise_error(F.concat(F.lit("Unreadable record in "), "archive", F.lit(": "), "problem")))
+    return read_archives(spark, archives, payloads=False).withColumn("record_id", whole).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))

@@ -100,3 +100,16 @@ def test_empty_table_and_short_payloads(spark):
         write_pages(rows, folder, shortest=3)
         assert [r[0] for r in read_archives(spark, folder).select("record_type").orderBy(F.col("record_id")).collect()
                 ] == types
+
+
+def test_files_are_bounded_by_bytes(spark, monkeypatch):
+    """Random letters hardly compress: 60 pages of some 7 KB and one of 70 KB."""
+    monkeypatch.setattr("shopcast.llm.warc.FILE_BYTES", 20_000)
+    rng = random.Random(3)
+    rows = [(i, "u", "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000 if i == 30 else 10_000))) for i in range(61)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archives"
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    sizes = sorted(r[0] for r in spark.read.format("binaryFile").load(folder).select("length").collect())
+    assert len(sizes) > 20 and sizes[-2] <= 20_000 < sizes[-1]
+    got = {r.record_id: bytes(r.payload).decode() for r in read_archives(spark, folder).collect()}
+    assert got == {f"urn:page:{i}": html for i, _, html in rows}
