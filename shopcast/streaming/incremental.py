@@ -123,6 +123,10 @@ REVIEWS_SCHEMA = T.StructType([T.StructField("review_date", T.DateType()),
                                T.StructField("ratings", T.LongType(), False),
                                T.StructField("low_rate", T.DoubleType())])
 
+OPEN_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("shopper_id", T.LongType()),
+                            T.StructField("order_date", T.DateType()), T.StructField("ship_date", T.DateType())])
+LATEST_SCHEMA = T.StructType([T.StructField("latest", T.DateType())])
+
 
 def streaming_daily_line_revenue(spark: SparkSession, lines_source: str, orders: DataFrame,
                                  state_folder: str) -> DataFrame:
@@ -168,6 +172,50 @@ def streaming_order_dedup(spark: SparkSession, orders_source: str,
     return spark.read.schema(schema).parquet(out)
 
 
+def parcel_progress(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per order id of either stream: its order row, earliest parcel, and latest date seen."""
+    ordered = orders.select("order_id", "shopper_id", "order_date", (F.col("order_status") == "cancelled").alias("cancelled"))
+    return ordered.unionByName(shipments.select("order_id", "ship_date"), allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("shopper_id").alias("shopper_id"), F.max("order_date").alias("order_date"),
+        F.max("cancelled").alias("cancelled"), F.min("ship_date").alias("ship_date"),
+        F.max(F.greatest("order_date", "ship_date")).alias("latest"))
+
+
+def streaming_late_shipments(spark: SparkSession, orders_source: str, shipments_source: str, state_folder: str,
+                             days: int = 2) -> DataFrame:
+    """Orders without a parcel within ``days`` days, after every file of both streams.
+
+    The state store holds one row per order, so a parcel may arrive before its order. Each
+    micro-batch passes on the orders that it changed; they are taken off the open list and put
+    back if still without a timely parcel. The new list goes to a folder of its own, made from
+    the list of the batch before, so a batch replayed after a stop writes the same list again.
+    An order is late once any date in the streams lies beyond its due date.
+    """
+    def before(name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        done = [path for path in finished_batches(spark, f"{state_folder}/{name}")
+                if path < f"{path.rpartition('/')[0]}/batch={batch_id:012d}"]
+        return spark.read.schema(schema).parquet(done[-1]) if done else spark.createDataFrame([], schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _epoch_writer(f"{state_folder}/changed")(batch, batch_id)
+        changed = spark.read.schema(batch.schema).parquet(f"{state_folder}/changed/batch={batch_id:012d}")
+        latest = changed.select("latest").unionByName(before("latest", batch_id, LATEST_SCHEMA))
+        _epoch_writer(f"{state_folder}/latest")(latest.agg(F.max("latest").alias("latest")), batch_id)
+        in_time = F.coalesce(F.col("ship_date") <= F.date_add("order_date", days), F.lit(False))
+        waiting = changed.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
+                                & ~F.coalesce("cancelled", F.lit(False)) & ~in_time)
+        kept = before("open", batch_id, OPEN_SCHEMA).join(changed, "order_id", "left_anti")
+        _epoch_writer(f"{state_folder}/open")(kept.unionByName(waiting.select(*OPEN_SCHEMA.names)), batch_id)
+
+    progress = parcel_progress(table_stream(spark, orders_source, SCHEMAS["shop_orders"]),
+                               table_stream(spark, shipments_source, SCHEMAS["shipments"]))
+    (progress.writeStream.outputMode("update").option("checkpointLocation", f"{state_folder}/checkpoint")
+     .foreachBatch(update).trigger(availableNow=True).start().awaitTermination())
+    latest = latest_result(spark, f"{state_folder}/latest", LATEST_SCHEMA)
+    return latest_result(spark, f"{state_folder}/open", OPEN_SCHEMA).where(
+        F.date_add("order_date", days) < latest.agg(F.max("latest")).scalar())
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of tables: the table file is the stream's source
 # --------------------------------------------------------------------------
@@ -191,3 +239,9 @@ def streaming_daily_review_stats_job(spark: SparkSession, folder: str) -> DataFr
 def streaming_order_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_order_dedup(spark, table_glob(folder, "shop_orders"),
                                  job_folder(spark, "order-dedup-stream"))
+
+
+def streaming_late_shipments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders not shipped within two days, for staff to chase."""
+    return streaming_late_shipments(spark, table_glob(folder, "shop_orders"), table_glob(folder, "shipments"),
+                                    job_folder(spark, "late-shipments-stream"))

@@ -19,6 +19,7 @@ JOBS = {
     "streaming_daily_returns": inc.streaming_daily_returns_job,
     "streaming_daily_review_stats": inc.streaming_daily_review_stats_job,
     "streaming_order_dedup": inc.streaming_order_dedup_job,
+    "streaming_late_shipments": inc.streaming_late_shipments_job,
 }
 
 
@@ -77,3 +78,17 @@ def test_lines_may_arrive_before_their_orders(spark):
     # Running once more with all orders and no new lines completes the result.
     result = inc.streaming_daily_line_revenue(spark, f"{work}/source", orders, f"{work}/state")
     assert_same_rows(result.toPandas(), expected)
+
+
+@pytest.mark.parametrize("order", [(2, 0, 3, 1), (1, 3, 0, 2)])
+def test_parcels_and_orders_arrive_in_any_order(spark, order):
+    """The query stops after each arrival; half of the arrivals bring parcels of unknown orders."""
+    path = data_dir("sf0.001")
+    works = [tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3)]
+    arrivals = [_arrivals(spark, read_table(spark, path, name), work, way)
+                for name, work, way in zip(("shipments", "shop_orders"), works, (order, order[::-1]))]
+    for parcels, orders in zip(*arrivals):
+        result = inc.streaming_late_shipments(spark, f"{works[1]}/source", f"{works[0]}/source", f"{works[2]}/state")
+    expected = duck_for(path).execute(statement("streaming_late_shipments")).df()
+    assert len(expected) and result.count() == len(expected)
+    assert_same_rows(result.toPandas(), expected)
