@@ -13,6 +13,8 @@ from shopcast.llm.common import saved, table
 
 #: Vectors in a block, and the bins into which a pass divides each query's score range.
 BLOCK, BINS = 4096, 256
+#: Blocks of candidates that each block of queries meets in one task, at most.
+GROUP = 16
 
 
 def vector_blocks(vectors: DataFrame, name: str) -> DataFrame:
@@ -40,9 +42,9 @@ def vector_blocks(vectors: DataFrame, name: str) -> DataFrame:
     return saved(packed.withColumn("block", F.monotonically_increasing_id()), name)
 
 
-def scored(pair: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(query ids, their lower limits, candidate ids, scores) of a pair of blocks, some
-    queries at a time. A query's score with itself is minus infinity."""
+def scored(pair: dict) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(which queries, their ids, their lower limits, candidate ids, scores) of a pair of blocks,
+    some queries at a time. A query's score with itself is minus infinity."""
     asked, ids = (np.frombuffer(pair[x], dtype=np.int64) for x in ("asked", "ids"))
     left = np.frombuffer(pair["queries"]).reshape(len(asked), -1)
     right = np.frombuffer(pair["matrix"]).reshape(len(ids), -1)
@@ -52,14 +54,14 @@ def scored(pair: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
         part = slice(at, at + 256)
         scores = left[part, :width] @ right[:, :width].T
         scores[asked[part, None] == ids[None, :]] = -np.inf
-        yield asked[part], low[part], ids, scores
+        yield part, asked[part], low[part], ids, scores
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` candidates of highest inner product.
 
     Both tables hold whole numbers: id long, vector array<double>. Blocks of queries meet
-    all blocks of candidates. Each pass counts every query's scores in bins; the bin in
+    all blocks of candidates, which are shuffled in groups, so that no machine holds a whole table. Each pass counts every query's scores in bins; the bin in
     which its k-th highest falls is divided further by the next pass, until it is one
     score wide. A last pass returns the scores above that one, and of the scores equal to
     it those with the smallest ids.
@@ -71,33 +73,49 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """
     asked = vector_blocks(queries.dropDuplicates(["id"]), "query-blocks")
     rows = vector_blocks(candidates, "candidate-blocks")
-    limits = asked.agg(F.max("reach")).first()[0], rows.agg(F.max("reach")).first()[0]
-    top = int((limits[0] or 0) * (limits[1] or 0)) + 1
-    numbers = [r.block for r in rows.select("block").collect()]  # one for each BLOCK candidates
-    pairs = (asked.select(F.col("block").alias("part"), F.col("ids").alias("asked"), F.col("matrix").alias("queries"),
-                          F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")).alias("block"))
-             .join(rows.select("block", "ids", "matrix"), "block"))
+    partition = F.shiftright("block", 33)  # each holds about one block
+    (reach,), (farthest, last) = asked.agg(F.max("reach")).first(), rows.agg(F.max("reach"), F.max(partition)).first()
+    top = int((reach or 0) * (farthest or 0)) + 1
+    parts = (last or 0) + 1
+    groups = max(-(-parts // GROUP), min(parts, 2 * queries.sparkSession.sparkContext.defaultParallelism))
+    grouped = rows.select((partition % groups).alias("group"), "ids", "matrix")
+
+    def pairs(state: DataFrame) -> DataFrame:
+        """Each block of queries, with their ``low``, beside each block of candidates."""
+        sent = asked.select(F.col("block").alias("part"), F.col("ids").alias("asked"), F.col("matrix").alias("queries")).join(
+            packed(state), "part").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
+        # Every group gets a copy of the queries, which Spark's size estimate leaves out: never broadcast them.
+        return sent.hint("merge").join(grouped, "group")
 
     def count(width: int):
+        def reached(part: int, asked_ids: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+            # The k-th highest score of all is no lower than that of these candidates.
+            higher = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
+            row, column = np.nonzero((counts > 0) & (higher < k))
+            return pd.DataFrame({"part": part, "query_id": asked_ids[row], "bin": column, "n": counts[row, column]})
+
         def bins(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            current = None  # a block of queries meets the candidates of a group one after another
             for frame in frames:
                 for pair in frame.to_dict("records"):
-                    for asked_ids, low, _, scores in scored(pair):
+                    if current is None or current[0] != pair["part"]:
+                        if current:
+                            yield reached(*current)
+                        asked_ids = np.frombuffer(pair["asked"], dtype=np.int64)
+                        current = pair["part"], asked_ids, np.zeros((len(asked_ids), BINS), dtype=np.int64)
+                    for some, _, low, _, scores in scored(pair):
                         place = np.floor((scores - low[:, None]) / width)
                         row, column = np.nonzero((place >= 0) & (place < BINS))
-                        counts = np.bincount(row * BINS + place[row, column].astype(np.int64),
-                                             minlength=len(low) * BINS).reshape(-1, BINS)
-                        # The k-th highest score of all is no lower than that of these candidates.
-                        higher = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
-                        row, column = np.nonzero((counts > 0) & (higher < k))
-                        yield pd.DataFrame({"part": pair["part"], "query_id": asked_ids[row], "bin": column,
-                                            "n": counts[row, column]})
+                        current[2][some] += np.bincount(row * BINS + place[row, column].astype(np.int64),
+                                                        minlength=len(low) * BINS).reshape(-1, BINS)
+            if current:
+                yield reached(*current)
         return bins
 
     def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for pair in frame.to_dict("records"):
-                for asked_ids, low, ids, scores in scored(pair):
+                for _, asked_ids, low, ids, scores in scored(pair):
                     row, column = np.nonzero((scores >= low[:, None]) & (scores > -np.inf))
                     found = pd.DataFrame({"query_id": asked_ids[row], "vec_id": ids[column],
                                           "score": scores[row, column].astype(np.int64)})
@@ -116,7 +134,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     # For each query, the bin of its k-th highest score starts at ``low``; ``above`` scores are higher.
     state = asked.select("block", "ids").mapInPandas(lowest, "part long, query_id long, low long, above long")
     while width:
-        counted = pairs.join(packed(state), "part").mapInPandas(
+        counted = pairs(state).mapInPandas(
             count(width), "part long, query_id long, bin int, n long").groupBy("part", "query_id", "bin").agg(
             F.sum("n").alias("n"))
         reached = F.sum("n").over(Window.partitionBy("part", "query_id").orderBy(F.desc("bin")))
@@ -129,7 +147,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             F.coalesce("new_above", "above").alias("above")), "top-k")
         width //= BINS
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.join(packed(state), "part").mapInPandas(select, "query_id long, vec_id long, score long")
+    return (pairs(state).mapInPandas(select, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

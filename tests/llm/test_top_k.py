@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -39,3 +41,12 @@ def test_empty_tables(spark):
     assert top_k(vectors.limit(0), vectors, 5).count() == 0
     assert top_k(vectors, vectors.limit(0), 5).count() == 0
     assert top_k(vectors, vectors, 5).count() == 0
+
+
+def test_copies_of_queries_are_never_broadcast(spark):
+    """Each group of candidates gets a copy of the queries: together far more than the table they come from."""
+    rows = [(i, [float(i % 7), 1.0], None) for i in range(100)]
+    vectors = whole_vectors(spark.createDataFrame(rows, SCHEMA), 64, "vec_id", "embedding")
+    plan = top_k(vectors.where("id % 20 = 0"), vectors, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
+    assert not re.search(r"BroadcastHashJoin \[(group|block)#", plan)
