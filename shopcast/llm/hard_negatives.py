@@ -195,7 +195,8 @@ class MultiIndex:
 
         visits = targets.mapInPandas(
             route, "cell long, targets binary, own binary, asked binary, low binary, high binary")
-        found = visits.join(self.blocks, "cell").mapInPandas(score, "target long, range int, id long, score long")
+        # A target visits many cells, which Spark's size estimate leaves out: never broadcast the visits.
+        found = self.blocks.join(visits.hint("merge"), "cell").mapInPandas(score, "target long, range int, id long, score long")
         best = Window.partitionBy("target", "range").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

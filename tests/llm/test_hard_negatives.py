@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -54,6 +55,14 @@ def test_few_rows(spark):
     assert hard_negatives(rows.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_visits_of_cells_are_never_broadcast(spark):
+    """Each anchor goes to many cells: together far more than the table of anchors."""
+    rows = spark.createDataFrame([(i, [float(i % 5), 1.0], i % 2, None) for i in range(60)], SCHEMA)
+    plan = hard_negatives(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[cell#", plan)
+    assert not re.search(r"BroadcastHashJoin \[cell#", plan)
+
+
 def test_cells_come_by_bound():
     left, right = np.random.default_rng(1).normal(size=(2, 9))
     found = list(cells_by_bound(left, right[:7]))
