@@ -10,7 +10,8 @@ import tempfile
 import pandas as pd
 
 from shopcast.plans import features, forecasting
-from shopcast.sources.tables import load_tables, read_csv, read_table, write_csv_table, write_forecast, write_report
+from shopcast.sources.tables import (load_csv_folder, load_tables, read_csv, read_table, write_csv_table, write_forecast,
+                                     write_report)
 from tests.conftest import data_dir
 
 
@@ -51,6 +52,22 @@ def test_files_without_line_breaks_are_split(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_csv_folders_are_split_unless_a_field_goes_on_in_the_next_line(spark):
+    """Made-up notes: quotes and commas alone do not keep tasks from sharing a file; a line break does."""
+    notes = [(i, f'a "{i}", b') for i in range(2000)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for more, split in (([], True), ([(-1, "two\nlines")], False)):
+            rows, path = spark.createDataFrame(notes + more, "id long, note string"), folder()
+            write_csv_table(rows.coalesce(1), f"{path}/notes.csv")
+            got = load_csv_folder(spark, path, {"notes": rows.schema}, register=False)["notes"]
+            assert (got.rdd.getNumPartitions() > 1) == split
+            assert sorted(map(tuple, got.collect())) == sorted(notes + more)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_feature_table_joins_all_blocks(spark):
     path = data_dir("sf0.001")
     table = features.daily_feature_table_job(spark, path).toPandas().set_index("sale_date").sort_index()
