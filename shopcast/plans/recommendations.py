@@ -61,7 +61,7 @@ def recommend_products(lines: DataFrame, orders: DataFrame, products: DataFrame,
     tastes = stored(known.join(catalog, ["as_of", "product_id"]).groupBy("as_of", "shopper_id", "category").agg(
         F.count(F.lit(1)).alias("own")), "tastes")
     overall = tastes.groupBy("as_of", "category").agg(F.sum("own").alias("n"))
-    share = (F.col("n") / F.sum("n").over(Window.partitionBy("as_of"))).alias("share")
+    share = F.coalesce(F.try_divide("n", F.sum("n").over(Window.partitionBy("as_of"))), F.lit(0.0)).alias("share")
     categories = catalog.select("as_of", "category").distinct().join(overall, ["as_of", "category"], "left").na.fill(
         0, ["n"]).select("as_of", "category", share).join(loyalty(tastes), "as_of", "left").groupBy("as_of").agg(
         F.collect_list(F.struct("category", "share", "prior")).alias("categories"))
