@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shopcast.operators.boosting import TreeSettings
+from shopcast.operators.boosting import TreeSettings, fit_forest
 from shopcast.operators.history import next_row_history
 from shopcast.operators.models import (PRESET_B, HybridRegressor, assemble, fit_trend,
                                        trend_prediction)
@@ -79,6 +79,15 @@ def test_search_shape_and_seed(spark):
     assert first["learning_rate"].between(0.005, 0.1).all()
 
 
+def test_scoring_settings_returns_no_trees(spark):
+    """A search fits many large forests; only their scores may come back."""
+    totals = read_table(spark, data_dir("sf0.01"), "daily_totals")
+    table = fc.model_table(totals.withColumn("lag", totals.revenue), ["revenue"], same_day=["cogs"])[0]
+    settings = TreeSettings(n_trees=5)
+    assert fit_forest(table, "y_revenue", settings, "sale_date", refit=False)[0] is None
+    assert len(fit_forest(table, "y_revenue", settings, "sale_date")[0].trees) == 5
+
+
 def test_hybrid_beats_trend_alone(spark):
     rng = np.random.default_rng(5)
     n = 900
