@@ -42,10 +42,12 @@ def schema_with(df: DataFrame, **kinds: str) -> StructType:
                        *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20
                 ) -> Iterator[tuple[int, list[bytes]]]:
     """The UTF-8 texts of an Arrow batch in slices of about ``limit`` bytes.
 
+    What a worker makes of a slice takes up to fifty times its size, so slices are small.
+
     Yields (index of the first row, texts); a null text is empty. A text longer
     than the limit makes a slice of its own.
     """
