@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,8 @@ from shopcast.sources.tables import read_table
 
 #: Days in which another order counts, and earlier dates whose outcome the odds are learned from.
 WITHIN, PAST_DATES = 90, 8
+#: Days with orders, of all its shoppers, that a task counts.
+TASK_DAYS = 250_000
 HABITS = ("silence", "orders", "pace", "last_year", "last_quarter", "last_month", "age", "silence_by_pace", "silence_squared")
 
 
@@ -26,10 +29,11 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_date").isNotNull()).dropDuplicates(["order_id"])
 
 
-def shopper_habits(days: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """What was known of each shopper on each of ``dates``, and whether an order followed.
+def order_counts(days: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Each shopper's orders before each of ``dates``, counted, and whether another one followed.
 
-    ``days`` has (shopper_id, order_date, orders). Shoppers without an earlier order have no row.
+    ``days`` has (shopper_id, order_date, orders), partitioned by shopper: days are repeated for the
+    dates and counted where they are, without another shuffle. Shoppers without an earlier order have no row.
     """
     marked = days.withColumn("as_of", F.explode(F.array(*map(F.lit, dates)))).where(
         F.col("order_date") < F.date_add("as_of", WITHIN))
@@ -38,16 +42,20 @@ def shopper_habits(days: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     def count(within: int | None = None):
         return F.sum(F.when((ago > 0) & (ago <= (within or 10 ** 6)), F.col("orders")).otherwise(0))
 
-    found = marked.groupBy("shopper_id", "as_of").agg(
+    return marked.groupBy("shopper_id", "as_of").agg(
         F.min(F.when(ago > 0, ago)).alias("last"), F.max(ago).alias("first"), count().alias("n"),
         count(365).alias("n_365"), count(91).alias("n_91"), count(30).alias("n_30"), (F.min(ago) <= 0).alias("ordered_again")
     ).where(F.col("n") > 0)
+
+
+def shopper_habits(counts: DataFrame) -> DataFrame:
+    """The HABITS of each shopper and date in ``counts``."""
     log = F.log1p
     pace = F.col("n") / (F.col("first") + 90)  # orders a day; 90 days more, so that one order is no habit
-    return found.select("shopper_id", "as_of", "ordered_again", log("last").alias("silence"), log("n").alias("orders"),
-                        F.log(pace).alias("pace"), log("n_365").alias("last_year"), log("n_91").alias("last_quarter"),
-                        log("n_30").alias("last_month"), log("first").alias("age"),
-                        log(F.col("last") * pace).alias("silence_by_pace"), (log("last") ** 2).alias("silence_squared"))
+    return counts.select("shopper_id", "as_of", "ordered_again", log("last").alias("silence"), log("n").alias("orders"),
+                         F.log(pace).alias("pace"), log("n_365").alias("last_year"), log("n_91").alias("last_quarter"),
+                         log("n_30").alias("last_month"), log("first").alias("age"),
+                         log(F.col("last") * pace).alias("silence_by_pace"), (log("last") ** 2).alias("silence_squared"))
 
 
 def return_odds(orders: DataFrame, dates: Sequence[dt.date] = (HOLDOUT_START, FORECAST_CUTOFF)) -> DataFrame:
@@ -59,11 +67,14 @@ def return_odds(orders: DataFrame, dates: Sequence[dt.date] = (HOLDOUT_START, FO
     """
     days = stored(dated_orders(orders).groupBy("shopper_id", "order_date").agg(F.count(F.lit(1)).alias("orders")),
                   "order-days")
-    last = days.agg(F.max("order_date")).first()[0]
+    last, rows = days.agg(F.max("order_date"), F.count(F.lit(1))).first()
+    past = {as_of: [as_of - dt.timedelta(days=WITHIN * i) for i in range(PAST_DATES + 1)] for as_of in dates}
+    counts = stored(order_counts(days.repartition(1 + rows // TASK_DAYS, "shopper_id"), sorted({*chain(*past.values())})),
+                    "order-counts")
+    everyone = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(shopper_habits(counts))
     parts = []
     for as_of in dates:
-        past = [as_of - dt.timedelta(days=WITHIN * i) for i in range(PAST_DATES + 1)]
-        habits = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(shopper_habits(days, past))
+        habits = everyone.where(F.col("as_of").isin(past[as_of]))
         known = habits.where(F.col("as_of") < F.lit(as_of)).withColumn("label", F.col("ordered_again").cast("double"))
         now = habits.where(F.col("as_of") == F.lit(as_of))
         rows, again = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()

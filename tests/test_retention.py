@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopcast.plans.retention import first_order_cohorts, return_odds, shopper_return_odds_job
+from shopcast.plans.retention import first_order_cohorts, order_counts, return_odds, shopper_return_odds_job
 from shopcast.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -47,6 +47,14 @@ def test_later_and_repeated_orders_change_nothing(spark):
     assert 0 < row.probability < 1 and row.ordered_again is None
 
 
+def test_days_are_shuffled_before_they_are_repeated(spark):
+    days = spark.createDataFrame([(7, dt.date(2021, 1, 1), 2), (7, dt.date(2021, 6, 30), 1), (8, AS_OF, 1)],
+                                 "shopper_id long, order_date date, orders long")
+    counts = order_counts(days.repartition(3, "shopper_id"), [AS_OF, dt.date(2021, 4, 1)])
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r)[2:] for r in counts.orderBy("as_of").collect()] == [(90, 90, 2, 2, 2, 0, False), (1, 181, 3, 3, 1, 1, False)]
+
+
 def test_cohorts_by_hand(spark):
     d = dt.date
     rows = [(1, 7, d(2020, 1, 31), 1.1), (1, 7, d(2020, 1, 31), 1.1), (2, 7, d(2020, 3, 1), None), (3, 8, d(2020, 1, 1), 2.2),
