@@ -69,3 +69,8 @@ def test_shoppers_of_one_category_are_shown_that_category(spark):
     assert all(p // 100 == home[s] for s, x in lists.items() if s < 40 for p in x)
     assert lists[99][:2] == [218, 219]
     assert recommend_products(lines.limit(0), orders, products, [AS_OF]).count() == 0
+
+
+def test_candidates_are_not_shuffled(spark):
+    plan = recommend_products(*shop(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange" not in plan
