@@ -34,3 +34,9 @@ def test_orders_do_not_pass_through_the_driver(spark):
     t = load_tables(spark, data_dir("sf0.001"), ["order_lines", "shop_orders", "products"])
     plan = f.daily_line_revenue_by_segment(t["order_lines"], t["shop_orders"], t["products"])._jdf.queryExecution().executedPlan()
     assert "SortMergeJoin [order_id" in plan.toString() and "BroadcastHashJoin [order_id" not in plan.toString()
+
+
+def test_shoppers_do_not_pass_through_the_driver(spark):
+    t = load_tables(spark, data_dir("sf0.001"), ["product_reviews", "shoppers", "zip_regions"])
+    plan = f.daily_region_concentration(t["product_reviews"], t["shoppers"], t["zip_regions"])._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin [shopper_id" in plan.toString() and "BroadcastHashJoin [shopper_id" not in plan.toString()
