@@ -17,8 +17,9 @@ from tests.conftest import data_dir
 def test_days_can_be_cut_instead_of_tables(spark, name):
     tables = load_tables(spark, data_dir(name), ["daily_totals", *f.SIDE_TABLES])
     day = dt.date(2021, 7, 1)
-    got = f.day_features(spark, tables["daily_totals"], fc.tables_as_of(f.side_days(tables), day))
-    want = f.day_features(spark, tables["daily_totals"], f.side_days(fc.tables_as_of(tables, day)))
+    known = fc.tables_as_of(tables, day)
+    got = f.day_features(spark, tables["daily_totals"], fc.tables_as_of(tables | f.side_days(tables), day))
+    want = f.day_features(spark, tables["daily_totals"], known | f.side_days(known))
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
@@ -27,7 +28,7 @@ def test_features_of_every_date_start_from_written_days(spark, start):
     run = start(spark, data_dir("sf0.001"))
     for sides in (run.sides(), fc.tables_as_of(run.sides(), run.config.holdout_start)):
         files = run.build_features(run.series, sides).inputFiles()
-        assert files and not any(data_dir("sf0.001") in file for file in files)
+        assert {file.split("/")[-1] for file in files if data_dir("sf0.001") in file} == {"promos.parquet", "shipments.parquet"}
 
 
 def test_orders_do_not_pass_through_the_driver(spark):
