@@ -34,7 +34,7 @@ def loyalty(tastes: DataFrame) -> DataFrame:
         (F.sum(F.col("n") * F.col("n")) / F.sum("n") ** 2).alias("chance"))
     pairs = tastes.groupBy("as_of", "shopper_id").agg(
         F.sum("own").alias("n"), F.sum(F.col("own") * (F.col("own") - 1)).alias("same")).where("n > 1").groupBy("as_of").agg(
-        (F.sum(F.col("same") / (F.col("n") - 1)) / F.sum("n")).alias("agree"))
+        F.try_divide(F.sum(F.try_divide("same", F.col("n") - 1)), F.sum("n")).alias("agree"))
     above = F.greatest(F.coalesce("agree", F.lit(1.0)) - F.col("chance"), F.lit(1e-9))
     return shares.join(pairs, "as_of", "left").select(
         "as_of", F.greatest((1 - F.col("chance")) / above - 1, F.lit(0.0)).alias("prior"))
